@@ -19,27 +19,25 @@ DATE_PATTERN = (
 MIN_YEAR, MAX_YEAR = 1677, 2262
 
 
-def parse_day_first(c: Column, data_type=None) -> Column:
-    """Local date-time (timestamp_ntz) of a trimmed day-first text, or null.
+def date_parts(trimmed: Column) -> Column:
+    """Digit groups of a trimmed date text."""
+    return F.split(trimmed, "[^0-9]+")
+
+
+def date_from_parts(trimmed: Column, parts: Column) -> Column:
+    """Local date-time from a trimmed text and its digit groups, or null."""
+    def part(i):
+        return F.try_element_at(parts, F.lit(i)).cast("int")
 
-    Invalid calendar dates and times, years outside 1677..2262 and other shapes give null.
-    Typed date or timestamp input is only cast.
-    """
-    if isinstance(data_type, (DateType, TimestampType, TimestampNTZType)):
-        return c.cast("timestamp_ntz")
-    s = ustrip(c.cast("string"))
-    parts = F.split(s, "[^0-9]+")
     iso = F.length(F.try_element_at(parts, F.lit(1))) == 4
-    first = F.try_element_at(parts, F.lit(1)).cast("int")
-    third = F.try_element_at(parts, F.lit(3)).cast("int")
-    year = F.when(iso, first).otherwise(third)
-    month = F.try_element_at(parts, F.lit(2)).cast("int")
-    day = F.when(iso, third).otherwise(first)
-    hour = F.coalesce(F.try_element_at(parts, F.lit(4)).cast("int"), F.lit(0))
-    minute = F.coalesce(F.try_element_at(parts, F.lit(5)).cast("int"), F.lit(0))
-    second = F.coalesce(F.try_element_at(parts, F.lit(6)).cast("int"), F.lit(0))
+    year = F.when(iso, part(1)).otherwise(part(3))
+    month = part(2)
+    day = F.when(iso, part(3)).otherwise(part(1))
+    hour = F.coalesce(part(4), F.lit(0))
+    minute = F.coalesce(part(5), F.lit(0))
+    second = F.coalesce(part(6), F.lit(0))
     ok = (
-        s.rlike(DATE_PATTERN)
+        trimmed.rlike(DATE_PATTERN)
         & year.between(MIN_YEAR, MAX_YEAR)
         & (hour <= 23)
         & (minute <= 59)
@@ -47,3 +45,15 @@ def parse_day_first(c: Column, data_type=None) -> Column:
     )
     ts = F.call_function("try_make_timestamp_ntz", year, month, day, hour, minute, second)
     return F.when(ok, ts)
+
+
+def parse_day_first(c: Column, data_type=None) -> Column:
+    """Local date-time (timestamp_ntz) of a trimmed day-first text, or null.
+
+    Invalid calendar dates and times, years outside 1677..2262 and other shapes give null.
+    Typed date or timestamp input is only cast.
+    """
+    if isinstance(data_type, (DateType, TimestampType, TimestampNTZType)):
+        return c.cast("timestamp_ntz")
+    s = ustrip(c.cast("string"))
+    return date_from_parts(s, date_parts(s))

@@ -10,11 +10,12 @@ from .numbers import NUMBER_PATTERN
 from .text import ustrip
 
 
-def parse_flag(c: Column) -> Column:
+def flag_from_trimmed(s: Column) -> Column:
     """False for null, blank, missing tokens, numeric zero and no-words; true otherwise."""
-    if c is None:
-        return F.lit(False)
-    s = ustrip(c.cast("string"))
     zero = s.rlike(NUMBER_PATTERN) & (s.try_cast("double") == 0.0)
     false = s.isNull() | s.isin(*NA_TOKENS) | F.coalesce(zero, F.lit(False)) | F.lower(s).isin(*FALSE_WORDS)
     return ~false
+
+
+def parse_flag(c: Column) -> Column:
+    return flag_from_trimmed(ustrip(c.cast("string")))

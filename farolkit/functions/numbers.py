@@ -14,11 +14,23 @@ NUMBER_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 _INF = float("inf")
 
 
+def decimal_or_null(trimmed: Column) -> Column:
+    """Double of an already trimmed decimal-point number (infinite on overflow), else null.
+
+    `try_cast` alone would accept 'NaN', 'Infinity', '1d' and '3F', hence the pattern guard.
+    """
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+
+
+def finite_or_null(v: Column) -> Column:
+    """Null for infinite (overflowed) values."""
+    return F.when(F.abs(v) < F.lit(_INF), v)
+
+
 def parse_decimal(c: Column) -> Column:
     """Finite double of a trimmed decimal-point number; null for anything else.
 
-    `try_cast` alone would accept 'NaN', 'Infinity', '1d' and '3F', hence the pattern guard.
+    Operators over many rows stage the three steps as named columns instead, which keeps
+    the plan free of repeated sub-expressions.
     """
-    s = ustrip(c.cast("string"))
-    v = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
-    return F.when(v.isNotNull() & (F.abs(v) != F.lit(_INF)) & ~F.isnan(v), v)
+    return finite_or_null(decimal_or_null(ustrip(c.cast("string"))))

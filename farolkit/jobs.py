@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .constants import DATE_FIELDS, NUMBER_FIELDS, TEXT_FIELDS, FLAG_FIELDS, LINE_FIELDS
-from .operators import filters, lists, reports, rules, scoring
+from .operators import bank, filters, lists, reports, rules, scoring, trends
 from .operators.column_map import apply_column_map as _apply_column_map, layout_mapping
 from .operators.normalize import (
     derive_age as _derive_age, derive_recency as _derive_recency, normalize_dates as _normalize_dates,
@@ -229,3 +229,88 @@ def action_list(spark, folder):
 
 def mask_names(spark, folder):
     return lists.mask_names(client_rollup(spark, folder)).select(*KEYS, "client_name", "masked_name")
+
+
+# --- bank-wide and month-over-month --------------------------------------------------------
+
+
+
+def branch_kpis(spark, folder):
+    return bank.branch_kpis(_all_months(spark, folder))
+
+
+def region_farol_summary(spark, folder):
+    return bank.region_farol_summary(_all_months(spark, folder), _tables(spark, folder).branches)
+
+
+def monthly_farol_trend(spark, folder):
+    return bank.monthly_farol_trend(_all_months(spark, folder))
+
+
+def farol_transitions(spark, folder):
+    return trends.farol_transitions(_all_months(spark, folder))
+
+
+def newly_green_clients(spark, folder):
+    return trends.newly_green_clients(_all_months(spark, folder))
+
+
+def clients_turned_lost(spark, folder):
+    return trends.clients_turned_lost(_all_months(spark, folder))
+
+
+def reason_counts_by_branch(spark, folder):
+    return bank.reason_counts_by_branch(_all_months(spark, folder))
+
+
+def top_opportunities_per_branch(spark, folder):
+    return bank.top_opportunities_per_branch(_month(spark, folder))
+
+
+def portfolio_scorecard(spark, folder):
+    return bank.portfolio_scorecard(_month(spark, folder))
+
+
+def min_wage_sensitivity(spark, folder):
+    clients = portfolio.client_table(_tables(spark, folder), [DEFAULT_MONTH])
+    return bank.min_wage_sensitivity(clients)
+
+
+def stale_income_clients(spark, folder):
+    return bank.stale_income_clients(_month(spark, folder))
+
+
+def delay_bucket_trend(spark, folder):
+    return trends.delay_bucket_trend(_all_months(spark, folder))
+
+
+def score_band_migration(spark, folder):
+    return trends.score_band_migration(_all_months(spark, folder))
+
+
+def priority_score_drift(spark, folder):
+    return trends.priority_score_drift(_all_months(spark, folder))
+
+
+def product_penetration_by_portfolio(spark, folder):
+    return bank.product_penetration_by_portfolio(_month(spark, folder))
+
+
+def product_mix_by_farol(spark, folder):
+    return bank.product_mix_by_farol(_month(spark, folder))
+
+
+def income_deciles_by_branch(spark, folder):
+    return bank.income_deciles_by_branch(_month(spark, folder))
+
+
+def age_band_profile(spark, folder):
+    return bank.age_band_profile(_month(spark, folder))
+
+
+def client_class_history(spark, folder):
+    return trends.client_class_history(_all_months(spark, folder))
+
+
+def dormant_reactivation(spark, folder):
+    return trends.dormant_reactivation(_all_months(spark, folder))

@@ -27,6 +27,10 @@ def upload_file_status(tables: PortfolioTables) -> DataFrame:
     """One row per upload file of the catalog: delimiter, header fields, layout map and
     the sorted enforced fields that have no header (all of them when the file has no
     header line)."""
+    return tables.memo(("upload_file_status",), lambda: _upload_file_status(tables))
+
+
+def _upload_file_status(tables: PortfolioTables) -> DataFrame:
     files = tables.extract_files.where(F.col("delivery") == "upload").select("extract_id", "layout_id")
     headers = upload_headers(decode_upload_lines(tables.upload_lines))
     maps = F.broadcast(layout_maps(tables.field_layouts))
@@ -56,6 +60,14 @@ def effective_extracts(tables: PortfolioTables, months=None) -> DataFrame:
     A replacement of a replacement resolves the same way: only files that no catalog row
     names in `replaces_extract_id` remain.
     """
+    return tables.memo(("effective_extracts", _months_key(months)), lambda: _effective_extracts(tables, months))
+
+
+def _months_key(months):
+    return tuple(sorted(str(m) for m in months)) if months else None
+
+
+def _effective_extracts(tables: PortfolioTables, months=None) -> DataFrame:
     replaced = (
         tables.extract_files.where(F.col("replaces_extract_id").isNotNull())
         .select(F.col("replaces_extract_id").alias("extract_id"))
@@ -99,8 +111,9 @@ def upload_text_lines(tables: PortfolioTables, files: DataFrame | None = None) -
     per_file = files.select("extract_id", "branch_code", "ref_date").join(status, "extract_id")
     per_file = broadcast_if_small(per_file, tables.file_count, limit=HEADER_BROADCAST_FILES)
     lines = data_lines(decode_upload_lines(tables.upload_lines)).select("extract_id", "line_no", "text")
-    joined = lines.join(per_file, "extract_id")
-    fields = split_fields(F.col("text"), F.col("delimiter"))
+    # The split is staged once per line; the field reads below only index into it.
+    joined = lines.join(per_file, "extract_id").withColumn("_fields", split_fields(F.col("text"), F.col("delimiter")))
+    fields = F.col("_fields")
 
     def field(f):
         idx = F.array_position(F.col("header_fields"), F.try_element_at(F.col("layout_map"), F.lit(f)))
@@ -115,6 +128,10 @@ def upload_text_lines(tables: PortfolioTables, files: DataFrame | None = None) -
 def effective_lines(tables: PortfolioTables, months=None) -> DataFrame:
     """All lines of a run's effective files, both deliveries, as logical text fields with
     branch_code and ref_date of their file."""
+    return tables.memo(("effective_lines", _months_key(months)), lambda: _effective_lines(tables, months))
+
+
+def _effective_lines(tables: PortfolioTables, months=None) -> DataFrame:
     eff = effective_extracts(tables, months)
     rows = row_lines(tables, eff.where(F.col("delivery") == "rows"))
     uploads = upload_text_lines(tables, eff.where(F.col("delivery") == "upload"))

@@ -61,6 +61,14 @@ class PortfolioTables:
     def offer_outcomes(self) -> DataFrame:
         return self.table("offer_outcomes")
 
+    def memo(self, key, build):
+        """Build a lazy plan once per key.  Only the plan is kept, not data: every action
+        still reads the tables."""
+        k = ("plan",) + tuple(key)
+        if k not in self._cache:
+            self._cache[k] = build()
+        return self._cache[k]
+
     @property
     def file_count(self) -> int:
         """Rows of the file catalog: the bound used to decide broadcasts of per-file tables."""
@@ -69,5 +77,15 @@ class PortfolioTables:
         return self._cache["_file_count"]
 
 
-def load_tables(spark: SparkSession, folder: str) -> PortfolioTables:
-    return PortfolioTables(spark, folder)
+_OPEN: dict = {}
+
+
+def load_tables(spark: SparkSession, folder: str, reuse: bool = True) -> PortfolioTables:
+    """Tables of `folder`.  With `reuse`, one handle per session and folder is kept so the
+    plans built over it are shared; pass reuse=False after the folder's files change."""
+    if not reuse:
+        return PortfolioTables(spark, folder)
+    key = (id(spark), folder)
+    if key not in _OPEN or _OPEN[key].spark is not spark:
+        _OPEN[key] = PortfolioTables(spark, folder)
+    return _OPEN[key]

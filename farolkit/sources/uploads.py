@@ -36,26 +36,47 @@ def decode_upload_lines(upload_lines: DataFrame, keep: tuple[str, ...] = ()) ->
     of undecodable bytes is not blank.
     """
     b = F.col("line_bytes")
-    n = F.octet_length(b)
-    has_cr = _raw_text(b).endswith("\r")
-    body = F.when(has_cr, F.expr("substr(line_bytes, 1, octet_length(line_bytes) - 1)")).otherwise(b)
-    text = F.regexp_replace(F.make_valid_utf8(_raw_text(body)), _REPLACEMENT_CHAR, "")
-    text = F.when(F.col("line_no") == 0, F.regexp_replace(text, "^" + _BOM, "")).otherwise(text)
-    return upload_lines.select(
+    staged = upload_lines.select(
+        "extract_id", "line_no", *keep, "line_bytes",
+        _raw_text(b).endswith("\r").alias("has_cr"),
+    ).withColumn(
+        "_body", F.when(F.col("has_cr"), F.expr("substr(line_bytes, 1, octet_length(line_bytes) - 1)")).otherwise(b)
+    ).withColumn(
+        "_text", F.regexp_replace(F.make_valid_utf8(_raw_text(F.col("_body"))), _REPLACEMENT_CHAR, "")
+    )
+    text = F.when(F.col("line_no") == 0, F.regexp_replace(F.col("_text"), "^" + _BOM, "")).otherwise(F.col("_text"))
+    return staged.select(
         "extract_id",
         "line_no",
         *keep,
-        has_cr.alias("has_cr"),
-        (F.octet_length(body) == 0).alias("is_blank"),
+        "has_cr",
+        (F.octet_length("_body") == 0).alias("is_blank"),
         F.is_valid_utf8(_raw_text(b)).alias("valid_utf8"),
-        (_raw_text(b).startswith(_BOM) & (n >= 3)).alias("has_bom"),
+        (_raw_text(b).startswith(_BOM) & (F.octet_length(b) >= 3)).alias("has_bom"),
         text.alias("text"),
     )
 
 
+def with_delimiter(df: DataFrame, header_col: str, out_col: str = "delimiter") -> DataFrame:
+    """Add the detected delimiter of a header column: the most frequent candidate outside
+    double quotes, ties to the earlier candidate, semicolon when none occurs."""
+    staged = df.withColumn("_outside", F.regexp_replace(F.col(header_col), r'"[^"]*+(?:"|$)', ""))
+    staged = staged.withColumn("_olen", F.length("_outside"))
+    scored = [
+        F.struct(
+            (F.col("_olen") - F.length(F.replace(F.col("_outside"), F.lit(d), F.lit("")))).alias("n"),
+            F.lit(len(DELIMITERS) - i).alias("rank"),
+            F.lit(d).alias("d"),
+        )
+        for i, d in enumerate(DELIMITERS)
+    ]
+    staged = staged.withColumn("_best", F.array_max(F.array(*scored)))
+    staged = staged.withColumn(out_col, F.when(F.col("_best.n") > 0, F.col("_best.d")).otherwise(F.lit(DEFAULT_DELIMITER)))
+    return staged.drop("_outside", "_olen", "_best")
+
+
 def detect_delimiter(header: Column) -> Column:
-    """Most frequent candidate delimiter outside double quotes; ties go to the earlier
-    candidate, and a header without any gives semicolon."""
+    """Column form of `with_delimiter`, for single use."""
     outside = F.regexp_replace(header, r'"[^"]*+(?:"|$)', "")
     scored = [
         F.struct(
@@ -100,14 +121,8 @@ def upload_headers(decoded: DataFrame) -> DataFrame:
     header = decoded.where(F.col("line_no") == 0).select(
         "extract_id", F.col("text").alias("header_text"), "has_bom"
     )
-    delimiter = detect_delimiter(F.col("header_text"))
-    return header.select(
-        "extract_id",
-        "header_text",
-        "has_bom",
-        delimiter.alias("delimiter"),
-        split_fields(F.col("header_text"), delimiter).alias("header_fields"),
-    )
+    header = with_delimiter(header, "header_text")
+    return header.withColumn("header_fields", split_fields(F.col("header_text"), F.col("delimiter")))
 
 
 def data_lines(decoded: DataFrame) -> DataFrame:
@@ -154,7 +169,8 @@ def input_profile(upload_lines: DataFrame) -> DataFrame:
         F.count_if((F.col("line_no") >= 1) & ~F.col("is_blank")).alias("rows"),
         F.max(F.when(F.col("line_no") == 0, F.col("text"))).alias("header_text"),
     )
-    columns = F.coalesce(F.size(split_fields(F.col("header_text"), detect_delimiter(F.col("header_text")))), F.lit(0))
+    per_file = with_delimiter(per_file, "header_text")
+    columns = F.coalesce(F.size(split_fields(F.col("header_text"), F.col("delimiter"))), F.lit(0))
     return per_file.select(
         "extract_id",
         F.col("rows").cast("long").alias("rows"),
