@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .constants import DATE_FIELDS, NUMBER_FIELDS, TEXT_FIELDS, FLAG_FIELDS, LINE_FIELDS
-from .operators import bank, filters, lists, reports, rules, scoring, trends
+from .operators import bank, clusters, filters, lists, offers, quality, reports, rules, scoring, sketches, trends
 from .operators.column_map import apply_column_map as _apply_column_map, layout_mapping
 from .operators.normalize import (
     derive_age as _derive_age, derive_recency as _derive_recency, normalize_dates as _normalize_dates,
@@ -314,3 +314,94 @@ def client_class_history(spark, folder):
 
 def dormant_reactivation(spark, folder):
     return trends.dormant_reactivation(_all_months(spark, folder))
+
+
+# --- data quality ----------------------------------------------------------------------------
+
+
+
+def extract_validation(spark, folder):
+    return quality.extract_validation(_tables(spark, folder))
+
+
+def quarantine_bad_lines(spark, folder):
+    return quality.quarantine_bad_lines(_tables(spark, folder))
+
+
+def repeated_product_lines(spark, folder):
+    return quality.repeated_product_lines(_tables(spark, folder))
+
+
+def client_id_variants(spark, folder):
+    return quality.client_id_variants(_tables(spark, folder))
+
+
+def late_line_report(spark, folder):
+    return quality.late_line_report(_tables(spark, folder))
+
+
+def field_fill_rates(spark, folder):
+    return quality.field_fill_rates(_tables(spark, folder))
+
+
+def date_format_profile(spark, folder):
+    return quality.date_format_profile(_tables(spark, folder))
+
+
+def inconsistent_client_attributes(spark, folder):
+    return quality.inconsistent_client_attributes(_tables(spark, folder))
+
+
+def product_name_variants(spark, folder):
+    return quality.product_name_variants(_tables(spark, folder))
+
+
+def unparseable_values(spark, folder):
+    return quality.unparseable_values(_tables(spark, folder))
+
+
+def upload_encoding_issues(spark, folder):
+    return quality.upload_encoding_issues(_tables(spark, folder))
+
+
+# --- sketches, offers and models, clusters ------------------------------------------------
+
+def approx_distinct_clients(spark, folder):
+    return sketches.approx_distinct_clients(_tables(spark, folder))
+
+
+def approx_score_quantiles(spark, folder):
+    return sketches.approx_score_quantiles(_month(spark, folder))
+
+
+def audit_sample_by_class(spark, folder):
+    return sketches.audit_sample_by_class(_month(spark, folder))
+
+
+def _offers(spark, folder):
+    t = _tables(spark, folder)
+    return t.memo(("offers_with_client_row",), lambda: offers.offers_with_client_row(t.offer_outcomes, _all_months(spark, folder)))
+
+
+def offer_acceptance_by_score_band(spark, folder):
+    return offers.offer_acceptance_by_score_band(_offers(spark, folder))
+
+
+def score_calibration(spark, folder):
+    return offers.score_calibration(_offers(spark, folder))
+
+
+def offer_acceptance_model(spark, folder):
+    return offers.offer_acceptance_model(_offers(spark, folder))
+
+
+def default_risk_model(spark, folder):
+    return offers.default_risk_model(_offers(spark, folder))
+
+
+def duplicate_client_clusters(spark, folder):
+    return clusters.duplicate_client_clusters(_month(spark, folder))
+
+
+def client_segments(spark, folder):
+    return clusters.client_segments(_month(spark, folder))
