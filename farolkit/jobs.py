@@ -7,6 +7,10 @@ live in `farolkit.operators` and `farolkit.plans`.
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,8 @@ from .operators.normalize import (
     derive_age as _derive_age, derive_recency as _derive_recency, normalize_dates as _normalize_dates,
     normalize_flags as _normalize_flags, normalize_numbers as _normalize_numbers, normalize_text as _normalize_text,
 )
-from .plans import extracts, ingest, portfolio
+from .plans import current, export, extracts, ingest, portfolio
+from .streaming import refresh
 from .plans.extracts import EXTRACT_FIELDS
 from .sources import uploads
 from .sources.tables import load_tables, broadcast_if_small
@@ -405,3 +410,54 @@ def duplicate_client_clusters(spark, folder):
 
 def client_segments(spark, folder):
     return clusters.client_segments(_month(spark, folder))
+
+
+# --- current table, export and streams --------------------------------------------------------
+
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's state: under the cluster's shared checkpoint folder when
+    the session names one, else (local runs only) a new temporary folder."""
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        return os.path.join(shared, f"{name}-{uuid.uuid4().hex}")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stateful jobs on a cluster")
+    return tempfile.mkdtemp(prefix=f"{name}-")
+
+
+def client_current_upsert(spark, folder):
+    return current.current_clients(_all_months(spark, folder))
+
+
+def masked_action_export(spark, folder):
+    return export.masked_action_rows(_month(spark, folder))
+
+
+def _landed_lines(folder: str) -> str:
+    """The holding lines as a stream source: a glob matching the table's file(s)."""
+    return os.path.join(folder, "holding_rows.parque[t]")
+
+
+def _streamed_monthly(spark, folder):
+    t = _tables(spark, folder)
+    work = work_folder(spark, "client-refresh")
+    refresh.run_client_refresh(t, _landed_lines(folder), work)
+    return work
+
+
+def streaming_client_refresh(spark, folder):
+    return refresh.current_from_updates(spark, _streamed_monthly(spark, folder))
+
+
+def streaming_farol_counts(spark, folder):
+    work = _streamed_monthly(spark, folder)
+    return bank.monthly_farol_trend(refresh.read_monthly(spark, os.path.join(work, "updates")))
+
+
+def streaming_late_line_alerts(spark, folder):
+    t = _tables(spark, folder)
+    work = work_folder(spark, "late-alerts")
+    refresh.run_late_line_alerts(t, _landed_lines(folder), work)
+    return refresh.read_alerts(spark, work)

@@ -21,7 +21,8 @@ def with_rule_inputs(df: DataFrame) -> DataFrame:
     """Stage the helper columns the rules and the score read (idempotent)."""
     if "_score_lenient" in df.columns:
         return df
-    df = df.withColumns({"_band": F.upper(ustrip(F.col("score_band"))), "_stage": ustrip(F.col("final_stage"))})
+    stage = ustrip(F.col("final_stage")) if "final_stage" in df.columns else F.lit(None).cast("string")
+    df = df.withColumns({"_band": F.upper(ustrip(F.col("score_band"))), "_stage": stage})
     df = df.withColumns({
         # Strict: 'N', optional white space, optional sign and digits.
         "_strict_txt": F.regexp_extract(F.col("_band"), r"^N(?U)\s*([+-]?[0-9]+)$", 1),
