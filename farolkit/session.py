@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 def portfolio_session(app_name: str = "farolkit", master: str | None = None, shuffle_partitions: int | None = None,
                       extra: dict | None = None) -> SparkSession:
     """UTC session time zone (timestamps are local wall-clock values), adaptive execution
-    with skew-join splitting, and Arrow for the few vectorized helpers."""
+    with skew-join splitting, Arrow for the few vectorized helpers, and JIT compilation of
+    large generated methods: typing a line evaluates many parsing expressions in one
+    fused stage, whose generated code exceeds the JVM's default huge-method limit."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -20,6 +22,8 @@ def portfolio_session(app_name: str = "farolkit", master: str | None = None, shu
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.extraJavaOptions": "-XX:-DontCompileHugeMethods",
+        "spark.executor.extraJavaOptions": "-XX:-DontCompileHugeMethods",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
