@@ -1,4 +1,5 @@
-"""Value-level parsing of dates, numbers, flags, score bands and names."""
+"""Value-level parsing of dates, numbers, flags, score bands and names (all made up for
+the test)."""
 
 import datetime as dt
 

@@ -2,7 +2,8 @@
 
 Each client is the base line below with a few fields changed; lines go through the same
 typing, roll-up and enrichment as extract lines do.  The reference instant is
-2024-07-01 00:00 and the minimum wage 1412.
+2024-07-01 00:00 and the minimum wage 1412.  The client and all its values are made up
+for the test.
 """
 
 import datetime as dt
