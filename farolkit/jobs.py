@@ -12,7 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .constants import DATE_FIELDS, NUMBER_FIELDS, TEXT_FIELDS, FLAG_FIELDS, LINE_FIELDS
 from .operators import bank, clusters, filters, lists, offers, quality, reports, rules, scoring, sketches, trends

@@ -10,17 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..constants import DATE_FIELDS, FLAG_FIELDS, LINE_FIELDS, NUMBER_FIELDS, TEXT_FIELDS
-from ..functions import canonical_client_id, fold_text, is_na, na_to_null, ustrip
+from ..constants import DATE_FIELDS, FLAG_FIELDS, LINE_FIELDS, NUMBER_FIELDS
+from ..functions import canonical_client_id, fold_text, is_na, ustrip
 from ..plans.extracts import EXTRACT_FIELDS, ROWS_LAYOUT, effective_extracts, upload_file_status, upload_text_lines
 from ..sources.tables import PortfolioTables, broadcast_if_small
 from ..sources.uploads import decode_upload_lines, upload_headers
 from .column_map import apply_column_map, layout_mapping
-from .normalize import normalize_dates, normalize_numbers, normalize_text, type_lines
+from .normalize import normalize_dates, normalize_numbers, normalize_text
 from .stats import top_n_per_group
 
-# Source columns of the date and number fields in row-delivered files, by logical field.
+
 def _source_names(tables: PortfolioTables) -> dict[str, str]:
+    """Source column of each logical field in row-delivered files."""
     return layout_mapping(tables.field_layouts, ROWS_LAYOUT)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..operators.filters import filter_clients
 from ..operators.lists import ACTION_COLUMNS, action_list

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..constants import DEFAULT_MIN_WAGE
 from ..operators.normalize import derive_age, derive_recency, type_lines
