@@ -98,10 +98,10 @@ def _prepare(df: DataFrame, numeric, categorical) -> DataFrame:
     return df.withColumns(cols)
 
 
-def fit_and_score(train: DataFrame, test: DataFrame, label: str, out_col: str) -> DataFrame:
-    """Logistic regression on the client row and offer features; returns
-    (offer_id, out_col) with the predicted probability of the positive label."""
-    from pyspark.ml.classification import LogisticRegression
+def fit_and_score(train: DataFrame, test: DataFrame, label: str, out_col: str, learner: str = "logistic") -> DataFrame:
+    """Logistic regression (or gradient-boosted trees) on the client row and offer
+    features; returns (offer_id, out_col) with the probability of the positive label."""
+    from pyspark.ml.classification import GBTClassifier, LogisticRegression
     from pyspark.ml.functions import vector_to_array
 
     categorical = ("channel", "product_offered", "farol")
@@ -109,8 +109,11 @@ def fit_and_score(train: DataFrame, test: DataFrame, label: str, out_col: str) -
     train = _prepare(train, numeric, categorical).withColumn("label", F.col(label).cast("double"))
     test = _prepare(test, numeric, categorical)
     features = pipeline.fit(train)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = lr.fit(features.transform(train))
+    if learner == "gbt":
+        est = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=3, stepSize=0.1, seed=11)
+    else:
+        est = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    model = est.fit(features.transform(train))
     scored = model.transform(features.transform(test))
     return scored.select("offer_id", vector_to_array("probability")[1].alias(out_col))
 
@@ -123,10 +126,11 @@ def offer_acceptance_model(joined: DataFrame, cutoff: str = "2024-10-01") -> Dat
     return fit_and_score(train, test, "accepted", "p_accept")
 
 
-def default_risk_model(joined: DataFrame, cutoff: str = "2024-05-01") -> DataFrame:
+def default_risk_model(joined: DataFrame, cutoff: str = "2024-05-01", learner: str = "gbt") -> DataFrame:
     """Among accepted offers with a known outcome, train before `cutoff` and predict the
-    probability of default within twelve months for offers from `cutoff` on."""
+    probability of default within twelve months for offers from `cutoff` on.  Defaults
+    depend on the features non-linearly, so boosted trees are the default learner."""
     labelled = joined.where(F.col("accepted") & F.col("defaulted_12m").isNotNull())
     ts = F.to_timestamp(F.lit(cutoff))
     return fit_and_score(labelled.where(F.col("offered_at") < ts), labelled.where(F.col("offered_at") >= ts),
-                         "defaulted_12m", "p_default")
+                         "defaulted_12m", "p_default", learner)
