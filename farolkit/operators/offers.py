@@ -38,7 +38,9 @@ def offers_with_client_row(offers: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def offer_acceptance_by_score_band(joined: DataFrame) -> DataFrame:
-    band = F.least(F.floor(F.col("credit_priority_score") / 10), F.lit(9)).cast("int")
+    score = F.col("credit_priority_score")
+    # least() skips nulls, so offers without a client row keep a null band explicitly.
+    band = F.when(score.isNotNull(), F.least(F.floor(score / 10), F.lit(9))).cast("int")
     return joined.groupBy(band.alias("band")).agg(
         F.count(F.lit(1)).cast("long").alias("offers"),
         F.count_if(F.col("accepted")).cast("long").alias("accepted"),
