@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..storage import work_folder
+from ..storage import checkpointed, work_folder
 from .decontamination import benchmark_matches
 from .language import identify_language
 from .near_duplicates import near_duplicate_classes
 from .packing import pack_sequences
+from .page_text import extract_pages
 from .secret_scan import find_secrets
+from .warc import read_archives, write_archives
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +55,22 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document."""
     return identify_language(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, read these back, and describe each record."""
+    pages = _table(spark, folder, "pages")
+    archive = work_folder(spark, "archive")
+    records = read_archives(write_archives(pages, archive), archive)
+    kind = pages.schema["page_id"].dataType
+    records = checkpointed(records.select(F.col("page").cast(kind).alias("page_id"), F.length("payload").cast("long").alias("stored_bytes"), "payload_digest",
+                                          "record_type", F.col("refers_to").cast(kind).alias("refers_to")))
+    stored = records.where("record_type = 'response'").join(records.where("refers_to is not null").select(F.col("refers_to").alias("page_id")).distinct(), "page_id", "left_semi") \
+        .select(F.col("page_id").alias("refers_to"), F.col("stored_bytes").alias("full_bytes")).distinct()
+    return records.join(stored, "refers_to", "left").select(
+        "page_id", F.coalesce("stored_bytes", "full_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_pages(_table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

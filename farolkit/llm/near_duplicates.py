@@ -17,7 +17,9 @@ SHINGLE_WORDS = 5
 REGISTERS = 64
 BANDS = 16
 #: Members of one group that a single task compares with the group's leader.
-MEMBERS_PER_TASK = 5_000
+MEMBERS_PER_TASK = 500
+#: The most central members of a band group, each of which is compared with all others.
+LEADERS = 4
 
 
 def probminhash(text: np.ndarray, element: np.ndarray, weight: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -119,8 +121,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     1. Equal texts are one text from here on, so masses of exact copies cost nothing more.
     2. Documents that agree in one of 16 bands of their ProbMinHash signature meet there.
-       Each band group is compared with its most central member only: the one that shares
-       bands with most documents, which is the original rather than one of its copies.
+       Each band group is compared with its few most central members: those that share
+       bands with most documents, which are the original and its closest copies.
        The work grows with the number of documents, not with the pairs of a group.
     3. Each such pair is verified on the full shingle sets.
 
@@ -137,8 +139,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     groups = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = checkpointed(members.join(groups, "band"))
     central = shared.groupBy("id").agg(F.sum("size").alias("centrality"))
-    leaders = shared.join(central, "id").groupBy("band").agg(F.max(F.struct("centrality", "id"))["id"].alias("leader"))
-    pairs = checkpointed(shared.join(leaders, "band").where("id <> leader").select("id", "leader").distinct())
+    pairs = checkpointed(_pairs_with_leaders(shared.join(central, "id").select("band", "id", "centrality")))
     links = _verified(texts, pairs, kind, threshold)
     classes = connected_components(links, "id", "leader")
     originals = sketches.groupBy("digest").agg(F.min("id").alias("original"))
@@ -147,6 +148,18 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     return sketches.select("id", "digest").join(named, "digest").select(F.col("id").alias(id_column), "class_id")
 
 
+def _pairs_with_leaders(members: DataFrame) -> DataFrame:
+    """(id, leader) for each member of a band group and each of the group's leaders."""
+    pairs = None
+    for _ in range(LEADERS):
+        leaders = members.groupBy("band").agg(F.max(F.struct("centrality", "id"))["id"].alias("leader"))
+        members = checkpointed(members.join(leaders, "band").where("id <> leader"))
+        found = members.select("id", "leader")
+        pairs = found if pairs is None else pairs.union(found)
+        members = members.drop("leader")
+    return pairs.distinct()
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, kind: str, threshold: float) -> DataFrame:
     """The pairs whose shingle sets are similar enough.
 
