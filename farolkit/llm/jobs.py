@@ -13,6 +13,7 @@ from .language import identify_language
 from .near_duplicates import near_duplicate_classes
 from .packing import pack_sequences
 from .page_text import extract_pages
+from .repeated_passages import remove_repeated_passages
 from .secret_scan import find_secrets
 from .warc import read_archives, write_archives
 
@@ -74,3 +75,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     return extract_pages(_table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of earlier ones."""
+    left = remove_repeated_passages(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
