@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..storage import checkpointed, work_folder
 from .decontamination import benchmark_matches
 from .language import identify_language
+from .license_scan import find_licenses
 from .near_duplicates import near_duplicate_classes
 from .packing import pack_sequences
 from .page_text import extract_pages
@@ -81,3 +82,14 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of earlier ones."""
     left = remove_repeated_passages(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices of each document."""
+    found = find_licenses(_table(spark, folder, "documents"))
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min("base.place").cast("long").alias("first_word"),
+        F.array_max("base.place").cast("long").alias("last_word"), listed(F.col("base.label")).alias("base_labels"),
+        listed(F.concat("base.label", "found.label")).alias("labels"),
+        F.coalesce(F.array_max("found.confidence"), F.when(F.size("base") > 0, 0.5), F.lit(0.0)).alias("score"))
