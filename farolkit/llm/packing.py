@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ SHARD_DOCUMENTS = 4_000
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
 #: Words whose tokens a Python worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 
 
 class TokenBytes:
@@ -72,6 +73,12 @@ class TokenBytes:
         return out
 
 
+@cache
+def token_bytes(tokenizer_file: str) -> TokenBytes:
+    """One for each Python worker, which keeps the words of its earlier tasks."""
+    return TokenBytes(tokenizer_file)
+
+
 def related_order(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The documents of a shard in the order in which they fill sequences.
 
@@ -144,7 +151,7 @@ def _cut_into_sequences(lengths: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _pack(tokenizer_file: str):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = TokenBytes(tokenizer_file)
+        tokenize = token_bytes(tokenizer_file)
         next_sequence = TaskContext.get().partitionId() << 36
 
         def shard(ids: list, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
