@@ -22,11 +22,35 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]))
 
 
-def _batch(bucket, ids, counts, hashes, starts) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), ids, counts, hashes, starts], ["bucket", "ids", "counts", "hashes", "starts"])
+#: For some documents of a bucket, how many of the hashes or else of the starts are each one's.
+PARTS = "bucket int, ids array<bigint>, counts array<int>, hashes array<bigint>, starts array<int>"
 
 
-PARTS = "bucket int, ids array<bigint>, counts array<int>, hashes array<bigint>, starts array<int>"
+def _packed(bucket: np.ndarray, ids: np.ndarray, hashes: np.ndarray | None = None, starts: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """One row for each bucket, with its entries in order of document."""
+    if not len(ids):
+        return
+    order = np.lexsort((ids, bucket))
+    bucket, ids = bucket[order], ids[order]
+    rows = _runs(bucket)
+    documents = np.union1d(_runs(ids), rows)
+    per_row, size, none = np.diff(np.searchsorted(documents, rows)), np.diff(rows), np.zeros(len(rows) - 1, np.int64)
+    values = [list_array([], none, pa.int64()) if hashes is None else list_array(hashes[order], size, pa.int64()),
+              list_array([], none, pa.int32()) if starts is None else list_array(starts[order].astype(np.int32), size, pa.int32())]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(bucket[rows[:-1]].astype(np.int32)), list_array(ids[documents[:-1]], per_row, pa.int64()), list_array(np.diff(documents).astype(np.int32), per_row, pa.int32()), *values],
+        ["bucket", "ids", "counts", "hashes", "starts"])
+
+
+def _unpacked(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """Document and value of each entry that a batch has in a column."""
+    own = batch.filter(pa.compute.greater(pa.compute.list_value_length(batch.column(column)), 0))
+    return np.repeat(own.column("ids").flatten().to_numpy(), own.column("counts").flatten().to_numpy()), own.column(column).flatten().to_numpy()
+
+
+def _place(ids: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket in which a document meets what is known of its repeats."""
+    return ids % buckets
 
 
 def _windows(buckets: int):
@@ -53,68 +77,72 @@ def _windows(buckets: int):
                 groups = _runs(hashes[order])
                 first = np.repeat(order[groups[:-1]], np.diff(groups))
                 later = np.sort(order[ids[owner[order]] > ids[owner[first]]])
-                if len(later):
-                    runs = _runs(owner[later])
-                    count, documents = len(runs) - 1, owner[later][runs[:-1]]
-                    one = np.ones(count, dtype=np.int64)
-                    none = np.zeros(count, dtype=np.int64)
-                    yield _batch(documents % buckets, list_array(ids[documents], one, pa.int64()), list_array([], none, pa.int32()), list_array([], none, pa.int64()),
-                                 list_array((later - begins[owner[later]]).astype(np.int32), np.diff(runs), pa.int32()))
+                yield from _packed(_place(ids[owner[later]], buckets), ids[owner[later]], starts=later - begins[owner[later]])
                 sent = np.sort(order[groups[:-1]])
-                bucket = (hashes[sent] % np.uint64(buckets)).astype(np.int64)
-                by_bucket = np.argsort(bucket, kind="stable")
-                sent, bucket = sent[by_bucket], bucket[by_bucket]
-                runs = _runs(bucket)
-                pairs = _runs(bucket * len(ids) + owner[sent])
-                per_bucket = np.diff(np.searchsorted(pairs, runs))
-                yield _batch(bucket[runs[:-1]], list_array(ids[owner[sent[pairs[:-1]]]], per_bucket, pa.int64()), list_array(np.diff(pairs).astype(np.int32), per_bucket, pa.int32()),
-                             list_array(hashes[sent].view(np.int64), np.diff(runs), pa.int64()), list_array([], np.zeros(len(runs) - 1, np.int64), pa.int32()))
+                yield from _packed((hashes[sent] % np.uint64(buckets)).astype(np.int64), ids[owner[sent]], hashes=hashes[sent].view(np.int64))
 
     return send
 
 
-def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_repeats(buckets: int):
     """From all entries of some buckets, the windows of each document that an earlier one has."""
-    ids, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    names = ["id", "hashes", "starts"]
-    for batch in batches:
-        settled = batch.filter(pa.compute.greater(pa.compute.list_value_length(batch.column("starts")), 0))
-        if settled.num_rows:
-            yield pa.RecordBatch.from_arrays([settled.column("ids").flatten(), settled.column("hashes"), settled.column("starts")], names)
-        open_ = batch.filter(pa.compute.greater(pa.compute.list_value_length(batch.column("hashes")), 0))
-        ids.append(np.repeat(open_.column("ids").flatten().to_numpy(), open_.column("counts").flatten().to_numpy()))
-        hashes.append(open_.column("hashes").flatten().to_numpy())
-    ids, hashes = np.concatenate(ids), np.concatenate(hashes)
-    order = np.argsort(hashes)
-    ids, hashes = ids[order], hashes[order]
-    groups = _runs(hashes)
-    if len(ids):
-        later = ids > np.repeat(np.minimum.reduceat(ids, groups[:-1]), np.diff(groups))
-        ids, hashes = ids[later], hashes[later]
-    order = np.argsort(ids, kind="stable")
-    ids, hashes = ids[order], hashes[order]
-    runs = _runs(ids)
-    if len(ids):
-        yield pa.RecordBatch.from_arrays([pa.array(ids[runs[:-1]]), list_array(hashes, np.diff(runs), pa.int64()),
-                                          list_array([], np.zeros(len(runs) - 1, np.int64), pa.int32())], names)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for batch in batches:
+            yield batch.filter(pa.compute.greater(pa.compute.list_value_length(batch.column("starts")), 0))
+            more_ids, more_hashes = _unpacked(batch, "hashes")
+            ids.append(more_ids)
+            hashes.append(more_hashes)
+        ids, hashes = np.concatenate(ids), np.concatenate(hashes)
+        order = np.argsort(hashes)
+        ids, hashes = ids[order], hashes[order]
+        if len(ids):
+            groups = _runs(hashes)
+            later = ids > np.repeat(np.minimum.reduceat(ids, groups[:-1]), np.diff(groups))
+            yield from _packed(_place(ids[later], buckets), ids[later], hashes=hashes[later])
+
+    return find
+
+
+class _Repeats:
+    """Values of many documents, looked up for some of them."""
+
+    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        ids, values = (np.concatenate([part[k] for part in parts]) if parts else np.zeros(0, np.int64) for k in (0, 1))
+        order = np.argsort(ids, kind="stable")
+        self.ids, self.values = ids[order], values[order]
+
+    def of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Position in ``ids`` and value of each entry."""
+        low, high = np.searchsorted(self.ids, ids), np.searchsorted(self.ids, ids, side="right")
+        count = high - low
+        return np.repeat(np.arange(len(ids)), count), self.values[np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = spaced_words()
+    """Cut repeats out of the texts of a bucket, whose repeats come before its texts."""
+    hasher, parts, repeats = spaced_words(), {"hashes": [], "starts": []}, None
     for batch in batches:
-        for part in text_blocks(batch):
+        listed = batch.filter(pa.compute.is_null(batch.column("text")))
+        for column, found in parts.items() if listed.num_rows else ():
+            found.append(_unpacked(listed, column))
+        texts = batch.filter(pa.compute.is_valid(batch.column("text"))).select(["id", "text"])
+        if texts.num_rows and repeats is None:
+            repeats = {column: _Repeats(found) for column, found in parts.items()}
+        for part in text_blocks(texts):
             words, offsets = hasher(part.column("text"))
             hashes, begins = window_hashes(words, offsets, WINDOW_WORDS)
-            owner = np.repeat(np.arange(part.num_rows, dtype=np.uint64), np.diff(begins))
-            # A document's list only speaks of that document.
-            lists = part.column("hashes")
-            of = np.repeat(np.arange(part.num_rows, dtype=np.uint64), pa.compute.list_value_length(lists).fill_null(0).to_numpy())
-            repeated = np.isin(hashes ^ mix(owner), lists.flatten().to_numpy().view(np.uint64) ^ mix(of))
-            lists = part.column("starts")
-            of = np.repeat(np.arange(part.num_rows), pa.compute.list_value_length(lists).fill_null(0).to_numpy())
-            repeated[begins[of] + lists.flatten().to_numpy()] = True
-            at = np.flatnonzero(repeated)
-            at = at - begins[owner[at].astype(np.int64)] + offsets[owner[at].astype(np.int64)]
+            owner = np.repeat(np.arange(part.num_rows), np.diff(begins))
+            known = part.column("id").is_valid().to_numpy(zero_copy_only=False)
+            ids = part.column("id").fill_null(0).to_numpy()
+            of, listed_hashes = repeats["hashes"].of(ids)
+            # A document's hashes only speak of that document.
+            repeated = np.isin(hashes ^ mix(owner), listed_hashes.view(np.uint64) ^ mix(of))
+            of, starts = repeats["starts"].of(ids)
+            repeated[begins[of] + starts] = True
+            at = np.flatnonzero(repeated & known[owner])
+            at = at - begins[owner[at]] + offsets[owner[at]]
             edges = np.zeros(len(words) + 1, dtype=np.int64)
             np.add.at(edges, at, 1)
             np.add.at(edges, at + WINDOW_WORDS, -1)
@@ -122,7 +150,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept = []
             for row, text in enumerate(part.column("text").to_pylist()):
                 own = keep[offsets[row] : offsets[row + 1]]
-                kept.append(b" ".join((text or "").encode().split() if own.all() else compress((text or "").encode().split(), own)).decode())
+                kept.append(b" ".join(text.encode().split() if own.all() else compress(text.encode().split(), own)).decode())
             counts = np.diff(offsets)
             left = np.diff(np.concatenate(([0], np.cumsum(keep)))[offsets])
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(counts), pa.array(counts - left), pa.array(kept, pa.string())],
@@ -148,8 +176,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = texts.where("id is not null").mapInArrow(_windows(buckets), PARTS)
-    repeats = parts.repartition(buckets, "bucket").mapInArrow(_find_repeats, "id bigint, hashes array<bigint>, starts array<int>")
-    repeats = repeats.groupBy("id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"), F.flatten(F.collect_list("starts")).alias("starts"))
-    joined = texts.join(repeats.hint("shuffle_hash"), "id", "left")
+    repeats = parts.repartition(buckets, "bucket").mapInArrow(_find_repeats(buckets), PARTS)
+    placed = texts.withColumn("bucket", F.pmod(F.coalesce("id", F.lit(0)), F.lit(buckets)).cast("int"))
+    joined = repeats.unionByName(placed, allowMissingColumns=True).repartition(buckets, "bucket").sortWithinPartitions(F.isnotnull("text"))
     return joined.mapInArrow(_cut, "id bigint, n_words bigint, n_removed bigint, text string").select(
         F.col("id").cast(docs.schema[id_column].dataType).alias(id_column), "n_words", "n_removed", "text")
