@@ -1,6 +1,10 @@
 """Named jobs over a folder of bank tables: each takes (spark, folder) and returns a
 DataFrame with the documented columns, using the documented default parameters.
 
+Jobs over one month take `month` and `min_wage`, reports and lists also the filters
+`classes`, `portfolios`, `min_income` and `only_main`; lists take their size, order and
+masking too.
+
 These are the entry points a scheduler or notebook calls; the operators they compose
 live in `farolkit.operators` and `farolkit.plans`.
 """
@@ -8,12 +12,10 @@ live in `farolkit.operators` and `farolkit.plans`.
 from __future__ import annotations
 
 import os
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .constants import DATE_FIELDS, NUMBER_FIELDS, TEXT_FIELDS, FLAG_FIELDS, LINE_FIELDS
+from .constants import DATE_FIELDS, DEFAULT_MIN_WAGE, NUMBER_FIELDS, TEXT_FIELDS, FLAG_FIELDS, LINE_FIELDS
 from .operators import bank, clusters, filters, lists, offers, quality, reports, rules, scoring, sketches, trends
 from .operators.column_map import apply_column_map as _apply_column_map, layout_mapping
 from .operators.normalize import (
@@ -24,7 +26,8 @@ from .plans import current, export, extracts, ingest, portfolio
 from .streaming import refresh
 from .plans.extracts import EXTRACT_FIELDS
 from .sources import uploads
-from .sources.tables import load_tables, broadcast_if_small
+from .sources.tables import load_tables
+from .storage import checkpointed, work_folder
 
 DEFAULT_MONTH = "2024-12-31"
 KEYS = ["branch_code", "ref_date", "client_id"]
@@ -34,13 +37,14 @@ def _tables(spark: SparkSession, folder: str):
     return load_tables(spark, folder)
 
 
-def _month(spark, folder, ref_date=DEFAULT_MONTH) -> DataFrame:
+def _month(spark, folder, month=DEFAULT_MONTH, min_wage=DEFAULT_MIN_WAGE) -> DataFrame:
     """Enriched rows of one month, all branches."""
-    return portfolio.month_rows(_tables(spark, folder), ref_date)
+    return portfolio.month_rows(_tables(spark, folder), month, min_wage=min_wage)
 
 
-def _filtered(spark, folder, ref_date=DEFAULT_MONTH) -> DataFrame:
-    return filters.filter_clients(_month(spark, folder, ref_date))
+def _filtered(spark, folder, month=DEFAULT_MONTH, min_wage=DEFAULT_MIN_WAGE, **choices) -> DataFrame:
+    """One month's rows under the filters that `filters.filter_clients` takes."""
+    return filters.filter_clients(_month(spark, folder, month, min_wage), **choices)
 
 
 def _all_months(spark, folder) -> DataFrame:
@@ -55,7 +59,7 @@ def upload_ingest(spark, folder):
 
 def read_delimited_upload(spark, folder):
     t = _tables(spark, folder)
-    return uploads.read_delimited_upload(t.upload_lines, t.file_count)
+    return uploads.read_delimited_upload(t.upload_lines)
 
 
 def input_profile(spark, folder):
@@ -80,7 +84,7 @@ def _distinct_row_lines(t, with_ref_date=False) -> DataFrame:
     rows = _apply_column_map(t.holding_rows, mapping, fields=EXTRACT_FIELDS, keep=("line_id", "extract_id"))
     rows = rows.dropDuplicates(["line_id"])
     if with_ref_date:
-        files = broadcast_if_small(t.extract_files.select("extract_id", "ref_date"), t.file_count)
+        files = t.extract_files.select("extract_id", "ref_date")
         rows = rows.join(files, "extract_id", "left")
     return rows
 
@@ -167,68 +171,72 @@ def portfolio_options(spark, folder):
     return filters.portfolio_options(clients)
 
 
-def filter_clients(spark, folder):
-    return _filtered(spark, folder)
+def portfolio_options_by_branch(spark, folder):
+    return filters.portfolio_options_by_branch(client_rollup(spark, folder))
+
+
+def filter_clients(spark, folder, **choices):
+    return _filtered(spark, folder, **choices)
 
 
-def executive_kpis(spark, folder):
-    return reports.executive_kpis(_filtered(spark, folder))
+def executive_kpis(spark, folder, **choices):
+    return reports.executive_kpis(_filtered(spark, folder, **choices))
 
 
-def farol_distribution(spark, folder):
-    return reports.farol_distribution(_filtered(spark, folder))
+def farol_distribution(spark, folder, **choices):
+    return reports.farol_distribution(_filtered(spark, folder, **choices))
 
 
-def clients_by_portfolio(spark, folder):
-    return reports.clients_by_portfolio(_filtered(spark, folder))
+def clients_by_portfolio(spark, folder, **choices):
+    return reports.clients_by_portfolio(_filtered(spark, folder, **choices))
 
 
-def age_histogram(spark, folder):
-    return reports.age_histogram(_filtered(spark, folder))
+def age_histogram(spark, folder, **choices):
+    return reports.age_histogram(_filtered(spark, folder, **choices))
 
 
-def income_histogram(spark, folder):
-    return reports.income_histogram(_filtered(spark, folder))
+def income_histogram(spark, folder, **choices):
+    return reports.income_histogram(_filtered(spark, folder, **choices))
 
 
-def recency_histogram(spark, folder):
-    return reports.recency_histogram(_filtered(spark, folder))
+def recency_histogram(spark, folder, **choices):
+    return reports.recency_histogram(_filtered(spark, folder, **choices))
 
 
-def top_employment_links(spark, folder):
-    return reports.top_employment_links(_filtered(spark, folder))
+def top_employment_links(spark, folder, **choices):
+    return reports.top_employment_links(_filtered(spark, folder, **choices))
 
 
-def top_red_reasons(spark, folder):
-    return reports.top_red_reasons(_filtered(spark, folder))
+def top_red_reasons(spark, folder, **choices):
+    return reports.top_red_reasons(_filtered(spark, folder, **choices))
 
 
-def green_by_portfolio(spark, folder):
-    return reports.green_by_portfolio(_filtered(spark, folder))
+def green_by_portfolio(spark, folder, **choices):
+    return reports.green_by_portfolio(_filtered(spark, folder, **choices))
 
 
-def credit_kpis(spark, folder):
-    return reports.credit_kpis(_filtered(spark, folder))
+def credit_kpis(spark, folder, **choices):
+    return reports.credit_kpis(_filtered(spark, folder, **choices))
 
 
-def credit_score_histogram(spark, folder):
-    return reports.credit_score_histogram(_filtered(spark, folder))
+def credit_score_histogram(spark, folder, **choices):
+    return reports.credit_score_histogram(_filtered(spark, folder, **choices))
 
 
-def delay_buckets(spark, folder):
-    return reports.delay_buckets(_filtered(spark, folder))
+def delay_buckets(spark, folder, **choices):
+    return reports.delay_buckets(_filtered(spark, folder, **choices))
 
 
-def score_band_distribution(spark, folder):
-    return reports.score_band_distribution(_filtered(spark, folder))
+def score_band_distribution(spark, folder, **choices):
+    return reports.score_band_distribution(_filtered(spark, folder, **choices))
 
 
-def top_credit_opportunities(spark, folder):
-    return lists.top_credit_opportunities(_filtered(spark, folder))
+def top_credit_opportunities(spark, folder, n=80, only_eligible=True, show_pii=False, **choices):
+    return lists.top_credit_opportunities(_filtered(spark, folder, **choices), n, only_eligible, show_pii)
 
 
-def action_list(spark, folder):
-    return lists.action_list(_filtered(spark, folder))
+def action_list(spark, folder, sort_by="priority", show_pii=False, **choices):
+    return lists.action_list(_filtered(spark, folder, **choices), sort_by, show_pii)
 
 
 def mask_names(spark, folder):
@@ -267,12 +275,12 @@ def reason_counts_by_branch(spark, folder):
     return bank.reason_counts_by_branch(_all_months(spark, folder))
 
 
-def top_opportunities_per_branch(spark, folder):
-    return bank.top_opportunities_per_branch(_month(spark, folder))
+def top_opportunities_per_branch(spark, folder, **choices):
+    return bank.top_opportunities_per_branch(_month(spark, folder, **choices))
 
 
-def portfolio_scorecard(spark, folder):
-    return bank.portfolio_scorecard(_month(spark, folder))
+def portfolio_scorecard(spark, folder, **choices):
+    return bank.portfolio_scorecard(_month(spark, folder, **choices))
 
 
 def min_wage_sensitivity(spark, folder):
@@ -280,8 +288,8 @@ def min_wage_sensitivity(spark, folder):
     return bank.min_wage_sensitivity(clients)
 
 
-def stale_income_clients(spark, folder):
-    return bank.stale_income_clients(_month(spark, folder))
+def stale_income_clients(spark, folder, **choices):
+    return bank.stale_income_clients(_month(spark, folder, **choices))
 
 
 def delay_bucket_trend(spark, folder):
@@ -296,20 +304,20 @@ def priority_score_drift(spark, folder):
     return trends.priority_score_drift(_all_months(spark, folder))
 
 
-def product_penetration_by_portfolio(spark, folder):
-    return bank.product_penetration_by_portfolio(_month(spark, folder))
+def product_penetration_by_portfolio(spark, folder, **choices):
+    return bank.product_penetration_by_portfolio(_month(spark, folder, **choices))
 
 
-def product_mix_by_farol(spark, folder):
-    return bank.product_mix_by_farol(_month(spark, folder))
+def product_mix_by_farol(spark, folder, **choices):
+    return bank.product_mix_by_farol(_month(spark, folder, **choices))
 
 
-def income_deciles_by_branch(spark, folder):
-    return bank.income_deciles_by_branch(_month(spark, folder))
+def income_deciles_by_branch(spark, folder, **choices):
+    return bank.income_deciles_by_branch(_month(spark, folder, **choices))
 
 
-def age_band_profile(spark, folder):
-    return bank.age_band_profile(_month(spark, folder))
+def age_band_profile(spark, folder, **choices):
+    return bank.age_band_profile(_month(spark, folder, **choices))
 
 
 def client_class_history(spark, folder):
@@ -374,17 +382,18 @@ def approx_distinct_clients(spark, folder):
     return sketches.approx_distinct_clients(_tables(spark, folder))
 
 
-def approx_score_quantiles(spark, folder):
-    return sketches.approx_score_quantiles(_month(spark, folder))
+def approx_score_quantiles(spark, folder, **choices):
+    return sketches.approx_score_quantiles(_month(spark, folder, **choices))
 
 
-def audit_sample_by_class(spark, folder):
-    return sketches.audit_sample_by_class(_month(spark, folder))
+def audit_sample_by_class(spark, folder, **choices):
+    return sketches.audit_sample_by_class(_month(spark, folder, **choices))
 
 
 def _offers(spark, folder):
     t = _tables(spark, folder)
-    return t.memo(("offers_with_client_row",), lambda: offers.offers_with_client_row(t.offer_outcomes, _all_months(spark, folder)))
+    # Saved once: fitting a model reads the offers many times.
+    return checkpointed(offers.offers_with_client_row(t.offer_outcomes, portfolio.build_portfolio(t)))
 
 
 def offer_acceptance_by_score_band(spark, folder):
@@ -403,35 +412,24 @@ def default_risk_model(spark, folder):
     return offers.default_risk_model(_offers(spark, folder))
 
 
-def duplicate_client_clusters(spark, folder):
-    return clusters.duplicate_client_clusters(_month(spark, folder))
+def duplicate_client_clusters(spark, folder, **choices):
+    return clusters.duplicate_client_clusters(_month(spark, folder, **choices))
 
 
-def client_segments(spark, folder):
-    return clusters.client_segments(_month(spark, folder))
+def client_segments(spark, folder, **choices):
+    return clusters.client_segments(_month(spark, folder, **choices))
 
 
 # --- current table, export and streams --------------------------------------------------------
 
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's state: under the cluster's shared checkpoint folder when
-    the session names one, else (local runs only) a new temporary folder."""
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    if shared:
-        return os.path.join(shared, f"{name}-{uuid.uuid4().hex}")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stateful jobs on a cluster")
-    return tempfile.mkdtemp(prefix=f"{name}-")
-
-
 def client_current_upsert(spark, folder):
     return current.current_clients(_all_months(spark, folder))
 
 
-def masked_action_export(spark, folder):
-    return export.masked_action_rows(_month(spark, folder))
+def masked_action_export(spark, folder, **choices):
+    return export.masked_action_rows(_month(spark, folder, **choices))
 
 
 def _landed_lines(folder: str) -> str:

@@ -18,6 +18,13 @@ def portfolio_options(clients: DataFrame) -> DataFrame:
     return labels.select("portfolio", F.row_number().over(Window.orderBy("portfolio")).cast("int").alias("position"))
 
 
+def portfolio_options_by_branch(clients: DataFrame) -> DataFrame:
+    """The options of each branch and month, numbered in code-point order within them."""
+    keys = ["branch_code", "ref_date"]
+    labels = clients.where(F.col("portfolio").isNotNull() & (ustrip(F.col("portfolio")) != "")).select(*keys, "portfolio").distinct()
+    return labels.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy("portfolio")).cast("int"))
+
+
 def filter_clients(
     clients: DataFrame,
     classes=CLASSES,

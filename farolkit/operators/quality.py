@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..constants import DATE_FIELDS, FLAG_FIELDS, LINE_FIELDS, NUMBER_FIELDS
 from ..functions import canonical_client_id, fold_text, is_na, ustrip
 from ..plans.extracts import EXTRACT_FIELDS, ROWS_LAYOUT, effective_extracts, upload_file_status, upload_text_lines
-from ..sources.tables import PortfolioTables, broadcast_if_small
+from ..sources.tables import PortfolioTables
 from ..sources.uploads import decode_upload_lines, upload_headers
 from .column_map import apply_column_map, layout_mapping
 from .normalize import normalize_dates, normalize_numbers, normalize_text
@@ -33,7 +33,7 @@ def effective_row_lines(tables: PortfolioTables) -> DataFrame:
     """Distinct line_ids of effective row files, logical text fields, branch and month."""
     files = effective_extracts(tables).where(F.col("delivery") == "rows").select("extract_id", "branch_code", "ref_date")
     rows = _mapped_rows(tables, keep=("line_id", "extract_id", "line_no")).dropDuplicates(["line_id"])
-    return rows.join(broadcast_if_small(files, tables.file_count), "extract_id")
+    return rows.join(files, "extract_id")
 
 
 def _with_parse_flags(lines: DataFrame) -> DataFrame:
@@ -87,10 +87,9 @@ def extract_validation(tables: PortfolioTables) -> DataFrame:
     missing = upload_file_status(tables).select("extract_id", F.col("missing_enforced").alias("_missing"))
     replaced = tables.extract_files.where(F.col("replaces_extract_id").isNotNull()).select(
         F.col("replaces_extract_id").alias("extract_id")).distinct().withColumn("_superseded", F.lit(True))
-    bound = tables.file_count
     cat = tables.extract_files.join(stats, "extract_id", "left") \
-        .join(broadcast_if_small(missing, bound), "extract_id", "left") \
-        .join(broadcast_if_small(replaced, bound), "extract_id", "left")
+        .join(missing, "extract_id", "left") \
+        .join(replaced, "extract_id", "left")
     lines = F.coalesce(F.col("lines"), F.lit(0)).cast("long")
     return cat.select(
         "extract_id", "branch_code", "ref_date", "delivery",
@@ -125,7 +124,7 @@ def quarantine_bad_lines(tables: PortfolioTables) -> DataFrame:
     rows = tables.holding_rows.select("line_id", "extract_id", "loaded_at", F.col(client_col).alias("_client"))
     # Copies of a line are identical, so numbering them in any order gives the same rows.
     numbered = rows.withColumn("copy_no", F.row_number().over(Window.partitionBy("line_id").orderBy("loaded_at")).cast("int"))
-    flagged = numbered.join(broadcast_if_small(replaced, tables.file_count), "extract_id", "left")
+    flagged = numbered.join(replaced, "extract_id", "left")
     reason = (
         F.when(F.col("copy_no") >= 2, F.lit(QUARANTINE_REASONS[0]))
         .when(F.coalesce(F.col("_superseded"), F.lit(False)), F.lit(QUARANTINE_REASONS[1]))
@@ -168,7 +167,7 @@ def late_line_report(tables: PortfolioTables, grace_days: float = 7) -> DataFram
     `grace_days` after the file, and the largest lateness in fractional days."""
     files = tables.extract_files.where(F.col("delivery") == "rows").select("extract_id", "uploaded_at")
     rows = tables.holding_rows.select("extract_id", "line_id", "loaded_at").join(
-        broadcast_if_small(files, tables.file_count), "extract_id")
+        files, "extract_id")
     micros = F.timestamp_diff("MICROSECOND", F.col("uploaded_at"), F.col("loaded_at"))
     per_line = rows.groupBy("extract_id", "line_id").agg(F.max(micros).alias("_late_us"))
     return per_line.groupBy("extract_id").agg(
@@ -282,9 +281,8 @@ def upload_encoding_issues(tables: PortfolioTables) -> DataFrame:
     )
     headers = upload_headers(decoded).select("extract_id", "delimiter", "has_bom")
     declared = tables.extract_files.select("extract_id", "declared_delimiter")
-    bound = tables.file_count
-    joined = per_file.join(broadcast_if_small(headers, bound), "extract_id", "left") \
-        .join(broadcast_if_small(declared, bound), "extract_id", "left")
+    joined = per_file.join(headers, "extract_id", "left") \
+        .join(declared, "extract_id", "left")
     return joined.select(
         "extract_id",
         F.coalesce(F.col("delimiter"), F.lit(";")).alias("detected_delimiter"),

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ..constants import ENFORCED_FIELDS, LINE_FIELDS
 from ..functions import na_to_null
 from ..operators.column_map import apply_column_map, layout_mapping, layout_maps
-from ..sources.tables import PortfolioTables, broadcast_if_small
-from ..sources.uploads import HEADER_BROADCAST_FILES, data_lines, decode_upload_lines, split_fields, upload_headers
+from ..sources.tables import PortfolioTables
+from ..sources.uploads import data_lines, decode_upload_lines, split_fields, upload_headers
 
 ROWS_LAYOUT = 1
 # Fields a line carries: the client-table fields plus the contract start date.
@@ -74,11 +74,10 @@ def _effective_extracts(tables: PortfolioTables, months=None) -> DataFrame:
         .distinct()
     )
     rejected = upload_file_status(tables).where(F.size("missing_enforced") > 0).select("extract_id")
-    bound = tables.file_count
     return (
         _catalog(tables, months)
-        .join(broadcast_if_small(replaced, bound), "extract_id", "left_anti")
-        .join(broadcast_if_small(rejected, bound), "extract_id", "left_anti")
+        .join(replaced, "extract_id", "left_anti")
+        .join(rejected, "extract_id", "left_anti")
         .select(
             "extract_id", "branch_code", "ref_date", "delivery", "layout_id",
             F.col("replaces_extract_id").alias("replaced_file"),
@@ -98,7 +97,7 @@ def row_lines(tables: PortfolioTables, files: DataFrame | None = None) -> DataFr
     rows = apply_column_map(
         tables.holding_rows, mapping, fields=EXTRACT_FIELDS, keep=("line_id", "extract_id", "line_no"),
     )
-    return rows.join(broadcast_if_small(files, tables.file_count), "extract_id")
+    return rows.join(files, "extract_id")
 
 
 def upload_text_lines(tables: PortfolioTables, files: DataFrame | None = None) -> DataFrame:
@@ -109,7 +108,7 @@ def upload_text_lines(tables: PortfolioTables, files: DataFrame | None = None) -
         "extract_id", "delimiter", "header_fields", "layout_map",
     )
     per_file = files.select("extract_id", "branch_code", "ref_date").join(status, "extract_id")
-    per_file = broadcast_if_small(per_file, tables.file_count, limit=HEADER_BROADCAST_FILES)
+    per_file = per_file
     lines = data_lines(decode_upload_lines(tables.upload_lines)).select("extract_id", "line_no", "text")
     # The split is staged once per line; the field reads below only index into it.
     joined = lines.join(per_file, "extract_id").withColumn("_fields", split_fields(F.col("text"), F.col("delimiter")))

@@ -1,6 +1,6 @@
 """Readers: the bank's extract tables, raw uploaded files and headed CSV files."""
 
-from .tables import PortfolioTables, load_tables, broadcast_if_small
+from .tables import PortfolioTables, load_tables
 from .uploads import (
     decode_upload_lines,
     upload_headers,
@@ -12,7 +12,7 @@ from .uploads import (
 from .csv_file import read_portfolio_csv
 
 __all__ = [
-    "PortfolioTables", "load_tables", "broadcast_if_small", "decode_upload_lines",
+    "PortfolioTables", "load_tables", "decode_upload_lines",
     "upload_headers", "read_delimited_upload", "split_fields", "detect_delimiter",
     "input_profile", "read_portfolio_csv",
 ]

@@ -12,18 +12,6 @@ TABLE_NAMES = (
     "holding_rows", "upload_lines", "extract_files", "field_layouts", "branches", "offer_outcomes",
 )
 
-# Catalog-sized tables (one row per file, branch or layout) are broadcast up to this many
-# rows; beyond it Spark's own join selection (sort-merge or adaptive broadcast) applies.
-CATALOG_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, row_bound: int | None, limit: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast `df` only when a known row bound proves it small."""
-    if row_bound is not None and row_bound <= limit:
-        return F.broadcast(df)
-    return df
-
-
 @dataclass
 class PortfolioTables:
     """Handles on the bank tables of one folder; nothing is read until an action runs."""
@@ -69,23 +57,7 @@ class PortfolioTables:
             self._cache[k] = build()
         return self._cache[k]
 
-    @property
-    def file_count(self) -> int:
-        """Rows of the file catalog: the bound used to decide broadcasts of per-file tables."""
-        if "_file_count" not in self._cache:
-            self._cache["_file_count"] = self.extract_files.count()
-        return self._cache["_file_count"]
-
-
-_OPEN: dict = {}
-
 
-def load_tables(spark: SparkSession, folder: str, reuse: bool = True) -> PortfolioTables:
-    """Tables of `folder`.  With `reuse`, one handle per session and folder is kept so the
-    plans built over it are shared; pass reuse=False after the folder's files change."""
-    if not reuse:
-        return PortfolioTables(spark, folder)
-    key = (id(spark), folder)
-    if key not in _OPEN or _OPEN[key].spark is not spark:
-        _OPEN[key] = PortfolioTables(spark, folder)
-    return _OPEN[key]
+def load_tables(spark: SparkSession, folder: str) -> PortfolioTables:
+    """Tables of `folder` as its files are now; files that land later need a new handle."""
+    return PortfolioTables(spark, folder)

@@ -130,17 +130,15 @@ def data_lines(decoded: DataFrame) -> DataFrame:
     return decoded.where((F.col("line_no") >= 1) & ~F.col("is_blank"))
 
 
-def read_delimited_upload(upload_lines: DataFrame, header_bound: int | None = None) -> DataFrame:
+def read_delimited_upload(upload_lines: DataFrame) -> DataFrame:
     """One row per field of each data line: (extract_id, line_no, field_no, header, value).
 
     `value` is null for missing-value tokens and otherwise untrimmed; `header` is null past
     the header's last field.
     """
-    from .tables import broadcast_if_small
 
     decoded = decode_upload_lines(upload_lines)
-    headers = broadcast_if_small(upload_headers(decoded).select("extract_id", "delimiter", "header_fields"),
-                                 header_bound, limit=HEADER_BROADCAST_FILES)
+    headers = upload_headers(decoded).select("extract_id", "delimiter", "header_fields")
     lines = data_lines(decoded).select("extract_id", "line_no", "text").join(headers, "extract_id")
     fields = lines.select(
         "extract_id", "line_no", "header_fields",
@@ -155,10 +153,6 @@ def read_delimited_upload(upload_lines: DataFrame, header_bound: int | None = No
     )
 
 
-# Per-file header rows hold an array of names, so fewer of them are broadcast.
-HEADER_BROADCAST_FILES = 200_000
-
-
 def input_profile(upload_lines: DataFrame) -> DataFrame:
     """Per uploaded file: data lines, header columns and whether it is empty.
 

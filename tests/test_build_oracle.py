@@ -17,7 +17,7 @@ from farolkit.sql import reference_sql
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_row_build_matches_sql(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
-    t = load_tables(spark, folder, reuse=False)
+    t = load_tables(spark, folder)
     files = effective_extracts(t).where(F.col("delivery") == "rows")
     clients = client_rollup(derive_recency(derive_age(type_lines(row_lines(t, files)))))
     n_spark, n_sql, only_spark, only_sql = differences(enrich(clients), folder, reference_sql("row_client_portfolio"))

@@ -33,7 +33,7 @@ def test_enriched_laws(enriched):
 def test_result_ignores_physical_order(spark, sf001, enriched):
     from farolkit.sources.tables import load_tables
     from farolkit.plans import portfolio
-    t = load_tables(spark, sf001, reuse=False)
+    t = load_tables(spark, sf001)
     t._cache["holding_rows"] = t.holding_rows.repartition(7).sortWithinPartitions(F.rand(3))
     again = portfolio.build_portfolio(t)
     cols = ["branch_code", "ref_date", "client_id", "client_name", "farol", "credit_priority_score", "products_count"]

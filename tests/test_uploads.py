@@ -64,7 +64,7 @@ def folder(spark):
 
 
 def test_fields_split_the_same_for_every_delimiter(spark, folder):
-    t = load_tables(spark, folder, reuse=False)
+    t = load_tables(spark, folder)
     fields = read_delimited_upload(t.upload_lines).where("line_no = 1").collect()
     by_file = {}
     for r in fields:
@@ -74,7 +74,7 @@ def test_fields_split_the_same_for_every_delimiter(spark, folder):
 
 
 def test_quotes_bad_bytes_and_blank_lines(spark, folder):
-    t = load_tables(spark, folder, reuse=False)
+    t = load_tables(spark, folder)
     rows = {(r["line_no"], r["header"]): r["value"] for r in read_delimited_upload(t.upload_lines).where("extract_id = 2").collect()}
     assert rows[(2, "Nome")] == "Joo Souza"
     assert rows[(3, "Nome")] == 'Souza; Ana "Bia"'
@@ -83,14 +83,14 @@ def test_quotes_bad_bytes_and_blank_lines(spark, folder):
 
 
 def test_input_profile(spark, folder):
-    t = load_tables(spark, folder, reuse=False)
+    t = load_tables(spark, folder)
     prof = {r["extract_id"]: r for r in input_profile(t.upload_lines).collect()}
     assert prof[2]["rows"] == 3 and prof[2]["columns"] == 11 and not prof[2]["is_empty"]
     assert prof[5]["rows"] == 0 and prof[5]["is_empty"]
 
 
 def test_ingest_rejects_missing_enforced_fields(spark, folder):
-    t = load_tables(spark, folder, reuse=False)
+    t = load_tables(spark, folder)
     report = {r["extract_id"]: r for r in upload_ingest_report(t).collect()}
     assert not report[4]["accepted"] and report[4]["missing_enforced"] == ["score_band"]
     assert report[5]["header_only"]
