@@ -97,11 +97,12 @@ def related_order(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         / (frequency + K1 * (1 - B + B * lengths[document] / lengths.mean()))
     # Terms that a single document holds find nothing.
     useful = np.flatnonzero(holders[term] > 1)
-    by_term = useful[np.argsort(term[useful], kind="stable")]
+    narrow = np.uint16 if len(holders) <= 1 << 16 else np.int64  # 16-bit keys are sorted in linear time
+    by_term = useful[np.argsort(term[useful].astype(narrow), kind="stable")]
     posting_documents, posting_weights = document[by_term], weight[by_term]
     begins = np.concatenate(([0], np.cumsum(np.bincount(term[useful], minlength=len(holders)))))
-    by_weight = useful[np.lexsort((-weight[useful], document[useful]))]
-    own = np.searchsorted(document[by_weight], np.arange(count + 1))
+    own_terms, own_weights = term[useful], weight[useful]
+    own = np.searchsorted(document[useful], np.arange(count + 1))
 
     unused = np.ones(count, dtype=bool)
     order, filled, next_free, seed = [], 0, 0, -1
@@ -123,7 +124,9 @@ def related_order(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
             filled %= SEQUENCE_TOKENS
             seed = best if filled else -1
             if filled:
-                terms = term[by_weight[own[seed] : min(own[seed] + QUERY_TERMS, own[seed + 1])]]
+                terms, weights = own_terms[own[seed] : own[seed + 1]], own_weights[own[seed] : own[seed + 1]]
+                if len(terms) > QUERY_TERMS:
+                    terms = terms[np.argpartition(weights, -QUERY_TERMS)[-QUERY_TERMS:]]
                 scores = np.zeros(count)
                 for t in terms:
                     scores[posting_documents[begins[t] : begins[t + 1]]] += posting_weights[begins[t] : begins[t + 1]]
