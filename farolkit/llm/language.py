@@ -49,12 +49,15 @@ class TextModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, text_column: str, language_column: str) -> TextModel:
-        """Fit on the labelled rows with the least text hashes: at most TRAINING_DOCUMENTS rows,
-        of which the first TRAINING_CHARACTERS characters are used.
+        """Fit on a random sample of the labelled rows: at most TRAINING_DOCUMENTS rows, of which
+        the first TRAINING_CHARACTERS characters are used.
 
         This sample only teaches what each language looks like; a language that no row
         declares can't be found.
         """
+        share = 4 * TRAINING_DOCUMENTS / max(labelled.where(F.col(language_column).isNotNull()).count(), 1)
+        if share < 1:  # so that all tasks together offer a few times the rows needed
+            labelled = labelled.where(F.col(language_column).isNotNull()).sample(share, seed=1)
         rows = labelled.select(F.substring(text_column, 1, TRAINING_CHARACTERS).alias("text"), F.lower(F.trim(language_column)).alias("language"))
         rows = rows.where("length(text) > 20 and language <> ''").orderBy(F.xxhash64("text"), "text", "language").limit(TRAINING_DOCUMENTS).toArrow()
         languages = sorted(set(rows.column("language").to_pylist()))

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..storage import path_exists
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -48,9 +50,7 @@ def _versions(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _read_ledger(spark: SparkSession, folder: str) -> DataFrame | None:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    exists = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
-    return spark.read.schema(_LEDGER).parquet(folder) if exists else None
+    return spark.read.schema(_LEDGER).parquet(folder) if path_exists(spark, folder) else None
 
 
 def _matches(rule: SecretRule) -> Column:
