@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from .constants import DATE_FIELDS, DEFAULT_MIN_WAGE, NUMBER_FIELDS, TEXT_FIELDS, FLAG_FIELDS, LINE_FIELDS
-from .operators import bank, clusters, filters, lists, offers, quality, reports, rules, scoring, sketches, trends
+from .operators import bank, clusters, deliveries, filters, lists, offers, quality, reports, rules, scoring, sketches, trends
 from .operators.column_map import apply_column_map as _apply_column_map, layout_mapping
 from .operators.normalize import (
     derive_age as _derive_age, derive_recency as _derive_recency, normalize_dates as _normalize_dates,
@@ -239,6 +239,10 @@ def action_list(spark, folder, sort_by="priority", show_pii=False, **choices):
     return lists.action_list(_filtered(spark, folder, **choices), sort_by, show_pii)
 
 
+def portfolio_mismatches(spark, folder, **choices):
+    return lists.portfolio_mismatches(_month(spark, folder, **choices))
+
+
 def mask_names(spark, folder):
     return lists.mask_names(client_rollup(spark, folder)).select(*KEYS, "client_name", "masked_name")
 
@@ -324,6 +328,12 @@ def client_class_history(spark, folder):
     return trends.client_class_history(_all_months(spark, folder))
 
 
+def client_class_history_snapshots(spark, folder):
+    # One date for each month: a short list.
+    months = extracts.effective_lines(_tables(spark, folder)).select("ref_date").distinct().collect()
+    return trends.class_history_snapshots(client_class_history(spark, folder), [m.ref_date for m in months])
+
+
 def dormant_reactivation(spark, folder):
     return trends.dormant_reactivation(_all_months(spark, folder))
 
@@ -376,6 +386,22 @@ def upload_encoding_issues(spark, folder):
     return quality.upload_encoding_issues(_tables(spark, folder))
 
 
+def missing_deliveries(spark, folder):
+    return deliveries.missing_deliveries(_tables(spark, folder))
+
+
+def upload_line_quarantine(spark, folder):
+    return deliveries.upload_line_quarantine(_tables(spark, folder))
+
+
+def restated_clients(spark, folder, close_days=10):
+    return deliveries.restated_clients(_tables(spark, folder), close_days)
+
+
+def resend_changes(spark, folder):
+    return deliveries.resend_changes(_tables(spark, folder))
+
+
 # --- sketches, offers and models, clusters ------------------------------------------------
 
 def approx_distinct_clients(spark, folder):

@@ -14,6 +14,7 @@ from ..constants import DATE_FIELDS, FLAG_FIELDS, LINE_FIELDS, NUMBER_FIELDS
 from ..functions import canonical_client_id, fold_text, is_na, ustrip
 from ..plans.extracts import EXTRACT_FIELDS, ROWS_LAYOUT, effective_extracts, upload_file_status, upload_text_lines
 from ..sources.tables import PortfolioTables
+from ..storage import write_version
 from ..sources.uploads import decode_upload_lines, upload_headers
 from .column_map import apply_column_map, layout_mapping
 from .normalize import normalize_dates, normalize_numbers, normalize_text
@@ -113,29 +114,36 @@ def blocked_months(validation: DataFrame) -> DataFrame:
 QUARANTINE_REASONS = ("repeated_line", "superseded_file", "missing_client_id")
 
 
-def quarantine_bad_lines(tables: PortfolioTables) -> DataFrame:
-    """Every holding copy that must not reach the client table, with its first reason:
-    a repeat of a line already seen, a line of a superseded file, a missing client id."""
+def screened_lines(tables: PortfolioTables) -> DataFrame:
+    """All holding copies with `copy_no` and the first `reason` that keeps them out of the
+    client table, null for clean lines: a repeat of a line already seen, a line of a
+    superseded file, a missing client id."""
     from pyspark.sql import Window
     replaced = tables.extract_files.where(F.col("replaces_extract_id").isNotNull()).select(
         F.col("replaces_extract_id").alias("extract_id")).distinct().withColumn("_superseded", F.lit(True))
     mapping = _source_names(tables)
     client_col = mapping["client_id"]
-    rows = tables.holding_rows.select("line_id", "extract_id", "loaded_at", F.col(client_col).alias("_client"))
     # Copies of a line are identical, so numbering them in any order gives the same rows.
-    numbered = rows.withColumn("copy_no", F.row_number().over(Window.partitionBy("line_id").orderBy("loaded_at")).cast("int"))
+    numbered = tables.holding_rows.withColumn("copy_no", F.row_number().over(Window.partitionBy("line_id").orderBy("loaded_at")).cast("int"))
     flagged = numbered.join(replaced, "extract_id", "left")
     reason = (
         F.when(F.col("copy_no") >= 2, F.lit(QUARANTINE_REASONS[0]))
         .when(F.coalesce(F.col("_superseded"), F.lit(False)), F.lit(QUARANTINE_REASONS[1]))
-        .when(is_na(F.col("_client")), F.lit(QUARANTINE_REASONS[2]))
+        .when(is_na(F.col(client_col)), F.lit(QUARANTINE_REASONS[2]))
     )
-    return flagged.select("line_id", "copy_no", "extract_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return flagged.withColumn("reason", reason).drop("_superseded")
+
+
+def quarantine_bad_lines(tables: PortfolioTables) -> DataFrame:
+    """The holding copies that must not reach the client table, each with its reason."""
+    return screened_lines(tables).where("reason is not null").select("line_id", "copy_no", "extract_id", "reason")
 
 
-def write_quarantine(tables: PortfolioTables, quarantine_path: str) -> None:
-    """Write quarantined copies, one folder per reason."""
-    quarantine_bad_lines(tables).write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)
+def write_screened_lines(tables: PortfolioTables, quarantine_path: str, clean_path: str) -> tuple[str, str]:
+    """Write new versions of the quarantined copies (one folder per reason) and of the clean
+    lines, which a monthly run can read as its `holding_rows`; returns both folders."""
+    clean = screened_lines(tables).where("reason is null").select(*tables.holding_rows.columns)
+    return write_version(quarantine_bad_lines(tables), quarantine_path, partition_by=["reason"]), write_version(clean, clean_path)
 
 
 def repeated_product_lines(tables: PortfolioTables) -> DataFrame:

@@ -76,7 +76,7 @@ def merge_rollups(partials: DataFrame, keys=GROUP_KEYS) -> DataFrame:
 
 
 def finalize_rollup(partials: DataFrame, keys=GROUP_KEYS) -> DataFrame:
-    """Client rows from roll-up state, in the client table's column order."""
+    """Client rows from roll-up state: keys that the client table lacks, then its columns in order."""
     products = F.col("_products")
     listed = F.sort_array(F.filter(products, lambda p: (p != "") & (F.lower(p) != "nan")))
     cols = {
@@ -88,7 +88,7 @@ def finalize_rollup(partials: DataFrame, keys=GROUP_KEYS) -> DataFrame:
         "products_count": F.size(products).cast("long"),
         "products_list": listed,
     }
-    out = []
+    out = [F.col(c) for c in keys if c not in CLIENT_COLUMNS]
     for c in CLIENT_COLUMNS:
         if c in keys:
             out.append(F.col(c))

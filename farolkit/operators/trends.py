@@ -113,25 +113,41 @@ def client_class_history(rows: DataFrame) -> DataFrame:
     ).select(*CLIENT, "valid_from", "valid_to", "farol", "months", (F.col("valid_to") == F.col("_last")).alias("is_current"))
 
 
-def extend_class_history(history: DataFrame, month: DataFrame) -> DataFrame:
-    """Apply one new month to a class history: open periods of clients whose class holds
-    are extended, other open periods are closed, new periods open; closed periods pass
-    through unchanged."""
-    m = month.where(F.col("client_id").isNotNull()).select(*CLIENT, F.col("ref_date").alias("_m"), F.col("farol").alias("_f"))
-    closed = history.where(~F.col("is_current"))
-    open_ = history.where(F.col("is_current"))
-    joined = open_.join(m, CLIENT, "full_outer")
-    extends = (F.col("_m") == F.date_add(F.last_day(F.add_months(F.col("valid_to"), 1)), 0)) & (F.col("_f") == F.col("farol"))
-    extended = joined.where(extends).select(
-        *CLIENT, "valid_from", F.col("_m").alias("valid_to"), "farol", (F.col("months") + 1).cast("int").alias("months"),
-        F.lit(True).alias("is_current"))
-    untouched_open = joined.where(F.col("_m").isNull()).select(*CLIENT, "valid_from", "valid_to", "farol", "months", "is_current")
-    changed = joined.where(F.col("_m").isNotNull() & F.col("valid_from").isNotNull() & ~extends)
-    closing = changed.select(*CLIENT, "valid_from", "valid_to", "farol", "months", F.lit(False).alias("is_current"))
-    opening = joined.where(F.col("_m").isNotNull() & (F.col("valid_from").isNull() | ~extends)).select(
-        *CLIENT, F.col("_m").alias("valid_from"), F.col("_m").alias("valid_to"), F.col("_f").alias("farol"),
-        F.lit(1).alias("months"), F.lit(True).alias("is_current"))
-    return closed.unionByName(extended).unionByName(untouched_open).unionByName(closing).unionByName(opening)
+def class_history_snapshots(history: DataFrame, months: list) -> DataFrame:
+    """The class history as it stood at each of `months`, from the history of all rows.
+
+    A period is cut at the snapshot's date and is current until the client's next one
+    begins, so no snapshot needs the client rows again.
+    """
+    following = F.lead("valid_from").over(Window.partitionBy(*CLIENT).orderBy("valid_from"))
+    dates = F.array(*[F.lit(m).cast("date") for m in months]).cast("array<date>")
+    seen = history.withColumn("_next", following).withColumn("snapshot_date", F.explode(F.filter(dates, lambda d: d >= F.col("valid_from"))))
+    until = F.least("valid_to", "snapshot_date")
+    month_number = lambda d: F.year(d) * 12 + F.month(d)
+    return seen.select(
+        "snapshot_date", *CLIENT, "valid_from", until.alias("valid_to"), "farol",
+        (month_number(until) - month_number(F.col("valid_from")) + 1).cast("int").alias("months"),
+        (F.col("_next").isNull() | (F.col("_next") > F.col("snapshot_date"))).alias("is_current"))
+
+
+def advance_periods(open_periods: DataFrame, month: DataFrame) -> DataFrame:
+    """Apply one new month to the open periods of a class history.
+
+    Returns the periods that are open now (`is_current`) and those that the month closed.
+    A client without a row in the month keeps its open period as it is.
+    """
+    new = month.where(F.col("client_id").isNotNull()).select(*CLIENT, F.col("ref_date").alias("_m"), F.col("farol").alias("_f"))
+    joined = open_periods.select(*CLIENT, "valid_from", "valid_to", "farol", "months").join(new, CLIENT, "full_outer")
+    holds = F.coalesce((F.col("valid_to") == previous_month_end(F.col("_m"))) & (F.col("_f") == F.col("farol")), F.lit(False))
+    period = lambda start, end, farol, months, current: F.struct(
+        start.alias("valid_from"), end.alias("valid_to"), farol.alias("farol"), months.cast("int").alias("months"), F.lit(current).alias("is_current"))
+    old = [F.col(c) for c in ("valid_from", "valid_to", "farol", "months")]
+    opened = period(F.col("_m"), F.col("_m"), F.col("_f"), F.lit(1), True)
+    periods = F.when(F.col("_m").isNull(), F.array(period(*old, True))) \
+        .when(holds, F.array(period(F.col("valid_from"), F.col("_m"), F.col("farol"), F.col("months") + 1, True))) \
+        .when(F.col("valid_from").isNull(), F.array(opened)) \
+        .otherwise(F.array(period(*old, False), opened))
+    return joined.select(*CLIENT, F.inline(periods))
 
 
 def delay_bucket_trend(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ..operators.filters import filter_clients
 from ..operators.lists import ACTION_COLUMNS, action_list
+from ..storage import write_version
 
 EXPORT_COLUMNS = ("branch_code", "rank") + ACTION_COLUMNS
 
@@ -18,9 +19,7 @@ def masked_action_rows(month_rows: DataFrame) -> DataFrame:
     return ranked.select(*EXPORT_COLUMNS)
 
 
-def export_action_lists(month_rows: DataFrame, path: str) -> DataFrame:
-    """Write one folder per branch (`branch_code=...`); a rerun overwrites only the
-    branches it writes."""
-    rows = masked_action_rows(month_rows)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("branch_code").parquet(path)
-    return rows
+def export_action_lists(month_rows: DataFrame, path: str) -> str:
+    """Write the lists as a new version of ``path``, one folder per branch
+    (`branch_code=...`), and return its folder.  A branch without rows has no folder there."""
+    return write_version(masked_action_rows(month_rows), path, partition_by=["branch_code"])

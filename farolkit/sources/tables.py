@@ -49,6 +49,10 @@ class PortfolioTables:
     def offer_outcomes(self) -> DataFrame:
         return self.table("offer_outcomes")
 
+    def replaced(self, **frames: DataFrame) -> PortfolioTables:
+        """The same tables with some of them replaced, e.g. by fewer rows."""
+        return PortfolioTables(self.spark, self.folder, dict(frames))
+
     def memo(self, key, build):
         """Build a lazy plan once per key.  Only the plan is kept, not data: every action
         still reads the tables."""

@@ -43,3 +43,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists; a fault of the storage is raised."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place)
+
+
+def numbered_folders(spark: SparkSession, path: str, name: str) -> dict[int, str]:
+    """The `<name>=N` folders of ``path`` by number."""
+    if not path_exists(spark, path):
+        return {}
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    found = [entry.getPath() for entry in files.listStatus(place)]
+    return {int(f.getName().split("=")[1]): f.toString() for f in found if f.getName().startswith(f"{name}=")}
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest finished version under ``path``, if there is one."""
+    versions = numbered_folders(spark, path, "version")
+    finished = [n for n, folder in versions.items() if path_exists(spark, f"{folder}/_SUCCESS")]
+    return versions[max(finished)] if finished else None
+
+
+def write_version(rows: DataFrame, path: str, partition_by=()) -> str:
+    """Write ``rows`` as the next `version=N` folder of ``path`` and return that folder.
+
+    Nothing written earlier is changed or removed: a rerun adds a version, and a write that
+    was cut short is never read.
+    """
+    number = max(numbered_folders(rows.sparkSession, path, "version"), default=0) + 1
+    folder = f"{path}/version={number}"
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return folder
