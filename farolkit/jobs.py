@@ -475,8 +475,7 @@ def streaming_client_refresh(spark, folder):
 
 
 def streaming_farol_counts(spark, folder):
-    work = _streamed_monthly(spark, folder)
-    return bank.monthly_farol_trend(refresh.read_monthly(spark, os.path.join(work, "updates")))
+    return refresh.read_class_counts(spark, _streamed_monthly(spark, folder))
 
 
 def streaming_late_line_alerts(spark, folder):

@@ -29,6 +29,19 @@ def _raw_text(b: Column) -> Column:
     return b.cast("string")
 
 
+def well_formed(text: Column) -> Column:
+    """The text without the bytes that aren't well-formed UTF-8.
+
+    Spark marks such bytes with the replacement character.  A text that has this character
+    itself carries it through as a control sequence.
+    """
+    valid = lambda c: F.regexp_replace(F.make_valid_utf8(c), _REPLACEMENT_CHAR, "")
+    swap = lambda c, old, new: F.replace(c, F.lit(old), F.lit(new))
+    escaped = swap(swap(text, "\x1a", "\x1a0"), _REPLACEMENT_CHAR, "\x1a1")
+    kept = swap(swap(valid(escaped), "\x1a1", _REPLACEMENT_CHAR), "\x1a0", "\x1a")
+    return F.when(F.contains(text, F.lit(_REPLACEMENT_CHAR)), kept).otherwise(valid(text))
+
+
 def decode_upload_lines(upload_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add `has_cr`, `is_blank`, `valid_utf8`, `has_bom` and the decoded `text` of each line.
 
@@ -42,7 +55,7 @@ def decode_upload_lines(upload_lines: DataFrame, keep: tuple[str, ...] = ()) ->
     ).withColumn(
         "_body", F.when(F.col("has_cr"), F.expr("substr(line_bytes, 1, octet_length(line_bytes) - 1)")).otherwise(b)
     ).withColumn(
-        "_text", F.regexp_replace(F.make_valid_utf8(_raw_text(F.col("_body"))), _REPLACEMENT_CHAR, "")
+        "_text", well_formed(_raw_text(F.col("_body")))
     )
     text = F.when(F.col("line_no") == 0, F.regexp_replace(F.col("_text"), "^" + _BOM, "")).otherwise(F.col("_text"))
     return staged.select(
