@@ -30,15 +30,17 @@ ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
 PUNCTUATION = re.compile(r"[.,;:!?…、。，？！]")
 #: A path is kept from this share of the best path's score.
 LEAST_SHARE = 0.25
+#: What a path outside the marked article counts: text there must be far richer to be taken for the article.
+UNMARKED_WEIGHT = 0.1
 
 
 class _Blocks(HTMLParser):
-    """Collects a page's blocks of text as [tag path, lies in an article, texts]."""
+    """Collects a page's blocks of text as (tag path, path of the marked article around it, texts)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, left out, in an article
-        self.blocks: list[tuple[str, bool, list[str]]] = []
+        self.stack: list[tuple[str, str, bool, str]] = [("", "", False, "")]  # tag, path, left out, path of the marked article
+        self.blocks: list[tuple[str, str, list[str]]] = []
         self.open = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -55,9 +57,12 @@ class _Blocks(HTMLParser):
             return
         _, path, left_out, article = self.stack[-1]
         if not left_out:
-            left_out = self._is_left_out(tag, dict(attrs), article)
-        article = article or tag in ("article", "main")
-        self.stack.append((tag, path if tag in INLINE else f"{path}/{tag}", left_out, article))
+            left_out = self._is_left_out(tag, dict(attrs), bool(article))
+        if tag not in INLINE:
+            path = f"{path}/{tag}"
+        if tag in ("article", "main"):
+            article = article or path
+        self.stack.append((tag, path, left_out, article))
 
     @staticmethod
     def _is_left_out(tag: str, attrs: dict[str, str | None], article: bool) -> bool:
@@ -99,28 +104,31 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, with an empty line between them.
 
     Menus, page headers, footers, sidebars, notices, adverts, forms and reader comments are
-    told by their elements, roles, classes and ids.  For each tag path of what is left, the
-    mean text length and punctuation of its blocks are multiplied and averaged with those
-    of its parent's whole content, so that a headline or a short last paragraph counts with
-    its neighbours.  Paths near the best one are kept; if the page marks its article, those
-    in it are.
+    told by their elements, roles, classes and ids.  The rest is judged by tag path: a
+    path's ratio is the mean text length of its blocks times their punctuation, both as
+    logarithms.  It is averaged with the best ratio of its surroundings, so that a headline
+    or a short last paragraph counts with its neighbours.  Surroundings are the article that
+    the page marks, or else the parent element.  Paths near the best one are kept.
     """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     blocks = [(path, article, " ".join("".join(texts).split())) for path, article, texts in parser.blocks]
     blocks = [block for block in blocks if block[2]]
-    if any(article for _, article, _ in blocks):
-        return "\n\n".join(text for _, article, text in blocks if article)
-    paths: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, _, text in blocks:
-        for owner in (path, path.rpartition("/")[0] + "/*"):
-            sums = paths[owner]
-            sums[0] += 1
-            sums[1] += len(text)
-            sums[2] += len(PUNCTUATION.findall(text))
-    ratio = {path: math.log1p(chars / count) * math.log1p(1 + marks / count) for path, (count, chars, marks) in paths.items()}
-    score = {path: (ratio[path] + ratio[path.rpartition("/")[0] + "/*"]) / 2 for path, _, _ in blocks}
+    sums: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
+    around: dict[str, str] = {}
+    for path, article, text in blocks:
+        around[path] = article or path.rpartition("/")[0]
+        own = sums[path]
+        own[0] += 1
+        own[1] += len(text)
+        own[2] += len(PUNCTUATION.findall(text))
+    ratio = {path: math.log1p(chars / count) * math.log1p(1 + marks / count) for path, (count, chars, marks) in sums.items()}
+    best: dict[str, float] = defaultdict(float)
+    for path, value in ratio.items():
+        best[around[path]] = max(best[around[path]], value)
+    marked = {path for path, article, _ in blocks if article}
+    score = {path: (value + best[around[path]]) / 2 * (UNMARKED_WEIGHT if marked and path not in marked else 1) for path, value in ratio.items()}
     least = LEAST_SHARE * max(score.values(), default=0)
     return "\n\n".join(text for path, _, text in blocks if score[path] >= least)
 
