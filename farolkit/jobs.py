@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from .constants import DATE_FIELDS, DEFAULT_MIN_WAGE, NUMBER_FIELDS, TEXT_FIELDS, FLAG_FIELDS, LINE_FIELDS
-from .operators import bank, clusters, deliveries, filters, lists, offers, quality, reports, rules, scoring, sketches, trends
+from .operators import affinity, bank, clusters, dashboard, deliveries, filters, lists, offers, quality, reports, rules, scoring, sketches, trends
 from .operators.column_map import apply_column_map as _apply_column_map, layout_mapping
 from .operators.normalize import (
     derive_age as _derive_age, derive_recency as _derive_recency, normalize_dates as _normalize_dates,
@@ -235,6 +235,10 @@ def top_credit_opportunities(spark, folder, n=80, only_eligible=True, show_pii=F
     return lists.top_credit_opportunities(_filtered(spark, folder, **choices), n, only_eligible, show_pii)
 
 
+def branch_dashboard(spark, folder, **choices):
+    return dashboard.branch_dashboard(_filtered(spark, folder, **choices))
+
+
 def action_list(spark, folder, sort_by="priority", show_pii=False, **choices):
     return lists.action_list(_filtered(spark, folder, **choices), sort_by, show_pii)
 
@@ -316,6 +320,10 @@ def product_mix_by_farol(spark, folder, **choices):
     return bank.product_mix_by_farol(_month(spark, folder, **choices))
 
 
+def product_affinity(spark, folder, **choices):
+    return affinity.product_affinity(_month(spark, folder, **choices))
+
+
 def income_deciles_by_branch(spark, folder, **choices):
     return bank.income_deciles_by_branch(_month(spark, folder, **choices))
 
