@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from .. import constants as K
 from ..functions import ustrip
+from ..storage import checkpointed
 from .stats import exact_quantiles, histogram
 
 
 def executive_kpis(clients: DataFrame) -> DataFrame:
     """Clients, clients per class, exact median income and mean products per client."""
+    clients = checkpointed(clients.select("farol", "income_value", "products_count"))
     counts = clients.agg(
         F.count(F.lit(1)).alias("clients"),
         F.count_if(F.col("farol") == K.GREEN).alias("verde"),
