@@ -12,13 +12,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..storage import checkpointed
+from .shingles import list_array
+
 SEQUENCE_TOKENS = 1024
 SEPARATOR = 0
 #: A shard of the index ends with the document that fills it.
 SHARD_TOKENS = 2_000_000
 SHARD_DOCUMENTS = 4_000
-#: A seed document is looked up by its most telling terms.
-QUERY_TERMS = 12
+#: A document is placed among others by so many of its most telling terms.
+TELLING_TERMS = 12
 K1, B = 1.2, 0.75
 #: Words whose tokens a Python worker remembers.
 KNOWN_WORDS = 800_000
@@ -79,7 +82,46 @@ def token_bytes(tokenizer_file: str) -> TokenBytes:
     return TokenBytes(tokenizer_file)
 
 
-def related_order(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+class Corpus:
+    """What BM25 needs to know of all documents: how rare each term is, and their mean length."""
+
+    def __init__(self, holders: np.ndarray, tokens: int) -> None:
+        documents = holders[SEPARATOR]  # every document ends with one
+        self.holders = holders
+        self.rarity = np.log(1 + (documents - holders + 0.5) / (holders + 0.5))
+        self.mean_length = tokens / max(documents, 1)
+
+    def weights(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(document, term, BM25 weight) of each document's distinct terms, in order."""
+        document, term, frequency = _distinct_terms(tokens, lengths)
+        norm = K1 * (1 - B + B * lengths[document] / self.mean_length)
+        return document, term, self.rarity[term] * frequency * (K1 + 1) / (frequency + norm)
+
+
+def _distinct_terms(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    document = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
+    keys = np.sort((document << np.uint64(32)) | tokens)
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return (keys[first] >> np.uint64(32)).astype(np.int64), (keys[first] & np.uint64(0xFFFFFFFF)).astype(np.int64), \
+        np.diff(np.concatenate((first, [len(keys)])))
+
+
+def telling_terms(tokens: np.ndarray, lengths: np.ndarray, corpus: Corpus) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's terms of most weight, the most widely held first, and how many each has.
+
+    Sorted by them, documents of one subject lie together, and within it those of one part of it.
+    """
+    document, term, weight = corpus.weights(tokens, lengths)
+    shared = np.flatnonzero((corpus.holders[term] > 1) & (term != SEPARATOR))
+    document, term, weight = document[shared], term[shared], weight[shared]
+    by_weight = np.lexsort((term, -weight, document))
+    begins = np.searchsorted(document, np.arange(len(lengths)))
+    best = by_weight[np.arange(len(document)) - begins[document] < TELLING_TERMS]
+    best = best[np.lexsort((term[best], -corpus.holders[term[best]], document[best]))]
+    return term[best], np.bincount(document[best], minlength=len(lengths))
+
+
+def related_order(tokens: np.ndarray, lengths: np.ndarray, corpus: Corpus) -> np.ndarray:
     """The documents of a shard in the order in which they fill sequences.
 
     A seed document leaves a sequence partly filled; its best unused neighbours by BM25
@@ -87,21 +129,15 @@ def related_order(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     When no unused document shares a term, the first unused one follows.
     """
     count = len(lengths)
-    document = np.repeat(np.arange(count, dtype=np.uint64), lengths)
-    keys = np.sort((document << np.uint64(32)) | tokens)
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    frequency = np.diff(np.concatenate((first, [len(keys)])))
-    document, term = (keys[first] >> np.uint64(32)).astype(np.int64), (keys[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    document, term, weight = corpus.weights(tokens, lengths)
     holders = np.bincount(term)
-    weight = np.log(1 + (count - holders[term] + 0.5) / (holders[term] + 0.5)) * frequency * (K1 + 1) \
-        / (frequency + K1 * (1 - B + B * lengths[document] / lengths.mean()))
     # Terms that a single document holds find nothing.
     useful = np.flatnonzero(holders[term] > 1)
     narrow = np.uint16 if len(holders) <= 1 << 16 else np.int64  # 16-bit keys are sorted in linear time
     by_term = useful[np.argsort(term[useful].astype(narrow), kind="stable")]
     posting_documents, posting_weights = document[by_term], weight[by_term]
     begins = np.concatenate(([0], np.cumsum(np.bincount(term[useful], minlength=len(holders)))))
-    own_terms, own_weights = term[useful], weight[useful]
+    own_terms = term[useful]
     own = np.searchsorted(document[useful], np.arange(count + 1))
 
     unused = np.ones(count, dtype=bool)
@@ -124,12 +160,10 @@ def related_order(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
             filled %= SEQUENCE_TOKENS
             seed = best if filled else -1
             if filled:
-                terms, weights = own_terms[own[seed] : own[seed + 1]], own_weights[own[seed] : own[seed + 1]]
-                if len(terms) > QUERY_TERMS:
-                    terms = terms[np.argpartition(weights, -QUERY_TERMS)[-QUERY_TERMS:]]
+                spans = [slice(begins[t], begins[t + 1]) for t in own_terms[own[seed] : own[seed + 1]]]
                 scores = np.zeros(count)
-                for t in terms:
-                    scores[posting_documents[begins[t] : begins[t + 1]]] += posting_weights[begins[t] : begins[t + 1]]
+                if spans:
+                    scores = np.bincount(np.concatenate([posting_documents[s] for s in spans]), np.concatenate([posting_weights[s] for s in spans]), count)
                 scores *= unused
     return np.array(order)
 
@@ -152,18 +186,71 @@ def _cut_into_sequences(lengths: np.ndarray) -> tuple[np.ndarray, ...]:
     return document, begin - documents[document], end - begin, sequence, begin - sequences[sequence]
 
 
-def _pack(tokenizer_file: str):
+def _tokenize(tokenizer_file: str, width: str):
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = token_bytes(tokenizer_file)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                tokens = [np.append(np.frombuffer(t, "<u4"), SEPARATOR).astype(width).tobytes() for t in known(part.column("text").to_pylist())]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(tokens, pa.binary())], ["id", "tokens"])
+
+    return tokenize
+
+
+def _joined(tokens: list[bytes], width: str) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens of some documents, and the length of each."""
+    joined = np.frombuffer(b"".join(tokens), width)
+    return joined.astype(np.uint64), np.array([len(t) for t in tokens], dtype=np.int64) // joined.itemsize
+
+
+def _count_terms(width: str, terms: int):
+    """For each task: the terms in its documents, with the documents that hold them and their occurrences."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders, occurrences = np.zeros(terms, np.int64), np.zeros(terms, np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                _, term, frequency = _distinct_terms(*_joined(batch.column("tokens").slice(at, 256).to_pylist(), width))
+                holders += np.bincount(term, minlength=terms)
+                occurrences += np.bincount(term, frequency, terms).astype(np.int64)
+        held = np.flatnonzero(holders)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(holders[held]), pa.array(occurrences[held])], ["term", "holders", "occurrences"])
+
+    return count
+
+
+def _corpus(tokens: DataFrame, width: str, terms: int) -> Corpus:
+    rows = tokens.select("tokens").mapInArrow(_count_terms(width, terms), "term bigint, holders bigint, occurrences bigint") \
+        .groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("occurrences").alias("occurrences")).toArrow()  # one row per term of the vocabulary
+    holders = np.zeros(terms, np.int64)
+    holders[rows.column("term").to_numpy()] = rows.column("holders").to_numpy()
+    return Corpus(holders, int(rows.column("occurrences").to_numpy().sum()))
+
+
+def _add_telling_terms(width: str, corpus: Corpus):
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                terms, counts = telling_terms(*_joined(part.column("tokens").to_pylist(), width), corpus)
+                yield pa.RecordBatch.from_arrays([*part.columns, list_array(terms.astype(np.int32), counts, pa.int32())], [*part.schema.names, "terms"])
+
+    return add
+
+
+def _pack(width: str, corpus: Corpus):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = token_bytes(tokenizer_file)
         next_sequence = TaskContext.get().partitionId() << 36
 
         def shard(ids: list, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
             nonlocal next_sequence
-            lengths = np.array([len(t) // 4 for t in texts])
-            order = related_order(np.frombuffer(b"".join(texts), "<u4").astype(np.uint64), lengths)
+            tokens, lengths = _joined(texts, width)
+            order = related_order(tokens, lengths, corpus)
             document, start, length, sequence, offset = _cut_into_sequences(lengths[order])
             document = order[document]
-            pieces = [texts[d][4 * s : 4 * (s + n)] for d, s, n in zip(document.tolist(), start.tolist(), length.tolist())]
+            begins, tokens = np.cumsum(lengths) - lengths, tokens.astype("<u4")
+            pieces = [tokens[s : s + n].tobytes() for s, n in zip((begins[document] + start).tolist(), length.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.concat_arrays(ids).take(pa.array(document)), pa.array(start), pa.array(length), pa.array(pieces, pa.binary()),
                  pa.array(lengths[document]), pa.array(sequence + next_sequence), pa.array(offset)],
@@ -174,11 +261,10 @@ def _pack(tokenizer_file: str):
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                end = np.array([SEPARATOR], "<u4").tobytes()
-                new = [t + end for t in tokenize(part.column("text").to_pylist())]
+                new = part.column("tokens").to_pylist()
                 ids.append(part.column("id"))
                 texts += new
-                size += sum(map(len, new)) // 4
+                size += sum(map(len, new)) // np.dtype(width).itemsize
                 if size >= SHARD_TOKENS or len(texts) >= SHARD_DOCUMENTS:
                     yield from shard(ids, texts)
                     ids, texts, size = [], [], 0
@@ -197,15 +283,27 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_i
     sequences.  Every token lies in exactly one piece and no sequence has gaps; the few
     sequences that aren't full have a power of two of tokens.
 
-    Documents are indexed in shards of about two million tokens as they are read, and each
-    shard is packed on its own: a seed document's sequence is filled up with its nearest
-    unused neighbours by BM25 over token ids.  Nothing is shuffled, and a task holds one
-    shard at a time.  ``tokenizer_file`` must be readable on every machine.
+    A seed document's sequence is filled up with its nearest unused neighbours by BM25 over
+    token ids.  Term rarity and mean length are those of all documents.  Documents are first
+    sorted by their most telling terms, so that related ones lie together wherever they were
+    read, and then indexed in shards of about two million tokens; a seed is compared with its
+    whole shard, by all its terms.  A task holds one shard at a time.  Related documents
+    whose telling terms differ can lie in different shards and then don't meet.
+    ``tokenizer_file`` must be readable on every machine.
 
     A null or empty text is packed as its separator alone.  Ids are carried along as they
     are, null or repeated ones too.  Other columns are ignored.
     """
+    from tokenizers import Tokenizer
+
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    return texts.mapInArrow(_pack(tokenizer_file), f"id {kind}, start bigint, length bigint, tokens binary, doc_tokens bigint, sequence_id bigint, offset bigint") \
+    terms = max(Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=True).values()) + 1
+    width = "<u2" if terms <= 1 << 16 else "<u4"
+    tokens = checkpointed(texts.mapInArrow(_tokenize(tokenizer_file, width), f"id {kind}, tokens binary").withColumn("place", F.monotonically_increasing_id()))
+    corpus = _corpus(tokens, width, terms)
+    # The place divides documents with the same terms, however many there are.
+    ordered = tokens.mapInArrow(_add_telling_terms(width, corpus), f"id {kind}, tokens binary, place bigint, terms array<int>") \
+        .repartitionByRange("terms", "place").sortWithinPartitions("terms", "place").select("id", "tokens")
+    return ordered.mapInArrow(_pack(width, corpus), f"id {kind}, start bigint, length bigint, tokens binary, doc_tokens bigint, sequence_id bigint, offset bigint") \
         .withColumnRenamed("id", id_column)
