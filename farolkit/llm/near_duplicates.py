@@ -59,6 +59,7 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_blocks(batch):
             text, element, count = _weighted_shingles(words, part.column("text"))
+            sizes = np.bincount(text, minlength=part.num_rows)
             present, text = np.unique(text, return_inverse=True)
             # A repeated line counts more than once, but doesn't outweigh the rest.
             signatures = probminhash(text, element, 1 + np.log(count), len(present), REGISTERS)
@@ -69,8 +70,9 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(part.num_rows, dtype=np.int64)
             counts[present] = BANDS
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("digest"), list_array(keys.ravel().view(np.int64), counts, pa.int64())],
-                ["id", "digest", "bands"])
+                [part.column("id"), part.column("digest"), list_array(keys.ravel().view(np.int64), counts, pa.int64()),
+                 pa.array(sizes)],
+                ["id", "digest", "bands", "shingles"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +125,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     2. Documents that agree in one of 16 bands of their ProbMinHash signature meet there.
        Each band group is compared with its few most central members: those that share
        bands with most documents, which are the original and its closest copies.
-       The work grows with the number of documents, not with the pairs of a group.
-    3. Each such pair is verified on the full shingle sets.
+       Each such pair is verified on the full shingle sets.
+    3. Members of a band group whose classes still differ after that are compared with each
+       other too, so that no two similar documents that met stay apart.
 
     A null text counts as an empty one.  Equal texts without any word form a class; texts
     shorter than five words are compared as a whole.  Rows without an id are left out.
@@ -133,14 +136,17 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).where("id is not null")
     sketches = checkpointed(texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-                            .mapInArrow(_band_keys, f"id {kind}, digest binary, bands array<bigint>"))
-    distinct = sketches.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-    members = distinct.select("id", F.explode("bands").alias("band"))
+                            .mapInArrow(_band_keys, f"id {kind}, digest binary, bands array<bigint>, shingles bigint"))
+    distinct = sketches.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("shingles").alias("shingles"))
+    members = distinct.select("id", "shingles", F.explode("bands").alias("band"))
     groups = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = checkpointed(members.join(groups, "band"))
     central = shared.groupBy("id").agg(F.sum("size").alias("centrality"))
     pairs = checkpointed(_pairs_with_leaders(shared.join(central, "id").select("band", "id", "centrality")))
-    links = _verified(texts, pairs, kind, threshold)
+    links = checkpointed(_verified(texts, pairs, kind, threshold))
+    # In a smaller group each two members have been compared already.
+    rest = _pairs_across_classes(shared.where(F.col("size") > LEADERS + 1), connected_components(links, "id", "leader"), threshold)
+    links = links.union(_verified(texts, checkpointed(rest.join(pairs, ["id", "leader"], "left_anti")), kind, threshold))
     classes = connected_components(links, "id", "leader")
     originals = sketches.groupBy("digest").agg(F.min("id").alias("original"))
     named = originals.join(classes, F.col("original") == F.col("node"), "left").select(
@@ -160,6 +166,21 @@ def _pairs_with_leaders(members: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
+def _pairs_across_classes(members: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """(id, leader) for each two members of a band group that are in different classes.
+
+    Of two such members, one at least is outside the group's largest class and leads the
+    pair.  Pairs whose numbers of shingles differ too much to be similar are left out.
+    """
+    placed = members.join(classes, F.col("id") == F.col("node"), "left").select("band", "id", "shingles", F.coalesce("component", "id").alias("class"))
+    largest = placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("size")).groupBy("band") \
+        .agg(F.max(F.struct("size", "class"))["class"].alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    apart = checkpointed(placed.join(largest, "band"))
+    leaders = apart.where("class <> largest").select("band", F.col("id").alias("leader"), F.col("class").alias("leader_class"), F.col("shingles").alias("leader_shingles"))
+    similar_size = F.least("shingles", "leader_shingles") >= threshold * F.greatest("shingles", "leader_shingles")
+    return apart.join(leaders, "band").where(similar_size & F.expr("class <> leader_class and (class = largest or id < leader)")).select("id", "leader").distinct()
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, kind: str, threshold: float) -> DataFrame:
     """The pairs whose shingle sets are similar enough.
 
