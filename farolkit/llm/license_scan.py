@@ -54,6 +54,8 @@ NOTICES = [
 ]
 #: Words that a rule looks at, from its first one on.
 REACH = 16
+#: Words that begin a title too, since its version can be joined to its first word.
+JOINED_WORDS = {"gpl": ("gplv2", "gplv3", "gpl2", "gpl3"), "agpl": ("agplv3", "agplv", "agpl3")}
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -71,7 +73,8 @@ _RULES = "map<string,array<struct<label:string,priority:int,confidence:double,pa
 def _rules_by_first_word() -> tuple[Column, list[str]]:
     by_first: dict[str, list[dict]] = {}
     for rule in license_rules():
-        by_first.setdefault(rule["first"], []).append(rule)
+        for first in (rule["first"], *JOINED_WORDS.get(rule["first"], ())):
+            by_first.setdefault(first, []).append(rule)
     return F.from_json(F.lit(json.dumps(by_first)), _RULES), sorted(by_first)
 
 
@@ -91,10 +94,15 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     rules, first_words = _rules_by_first_word()
     text = F.coalesce(F.col(text_column), F.lit(""))
     lower = F.lower(text)
-    keywords = ("licen", "copyright", "rights reserved", "public domain", "creative", "gpl", "cc", "spdx", "permission", "redistribution", "apache", "bsd", "mozilla", "cecill", "reproduced", "unencumbered", "wtfpl")
+    keywords = ("licen", "copyright", "rights reserved", "public domain", "creative", "gpl", "cc", "spdx", "permission", "redistribution", "apache", "bsd", "mozilla", "cecill", "reproduced", "unencumbered", "wtfpl", "ncsa", "commons")
     gate = F.lit(False)
     for keyword in keywords:
-        gate = gate | (F.regexp_like(lower, F.lit("cc(?:0|[^0-9a-z]+(?:by|zero))")) if keyword == "cc" else F.contains(lower, F.lit(keyword)))
+        if keyword == "cc":
+            gate = gate | F.regexp_like(lower, F.lit("cc(?:0|[^0-9a-z]+(?:by|zero))"))
+        elif " " in keyword:  # any separators can stand between the words
+            gate = gate | F.regexp_like(lower, F.lit(keyword.replace(" ", SEPARATORS)))
+        else:
+            gate = gate | F.contains(lower, F.lit(keyword))
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), gate.alias("gate"))
     capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     joined = F.trim(F.regexp_replace(F.translate("text", capitals, small), SEPARATORS, " "))
