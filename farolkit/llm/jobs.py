@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..storage import checkpointed, work_folder
 from .decontamination import benchmark_matches
+from .exact_neighbours import exact_neighbours
 from .language import identify_language
 from .license_scan import find_licenses
 from .near_duplicates import near_duplicate_classes
@@ -93,3 +94,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_max("base.place").cast("long").alias("last_word"), listed(F.col("base.label")).alias("base_labels"),
         listed(F.concat("base.label", "found.label")).alias("labels"),
         F.coalesce(F.array_max("found.confidence"), F.when(F.size("base") > 0, 0.5), F.lit(0.0)).alias("score"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five rows with the highest inner products for every fiftieth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return exact_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
