@@ -14,20 +14,24 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .constants import DATE_FIELDS, DEFAULT_MIN_WAGE, NUMBER_FIELDS, TEXT_FIELDS, FLAG_FIELDS, LINE_FIELDS
-from .operators import affinity, bank, clusters, dashboard, deliveries, filters, lists, offers, quality, reports, rules, scoring, sketches, trends
+from .operators import (
+    affinity, bank, class_release, clusters, dashboard, deliveries, filters, green_exits, lists, misspelt_names, offers, placement, quality, reports, rules,
+    scoring, sketches, trends, uptake,
+)
 from .operators.column_map import apply_column_map as _apply_column_map, layout_mapping
 from .operators.normalize import (
     derive_age as _derive_age, derive_recency as _derive_recency, normalize_dates as _normalize_dates,
     normalize_flags as _normalize_flags, normalize_numbers as _normalize_numbers, normalize_text as _normalize_text,
 )
-from .plans import current, export, extracts, ingest, portfolio
-from .streaming import refresh
+from .plans import current, export, extracts, ingest, portfolio, score_store
+from .streaming import completion, refresh
 from .plans.extracts import EXTRACT_FIELDS
 from .sources import uploads
 from .sources.tables import load_tables
-from .storage import checkpointed, work_folder
+from .storage import checkpointed, work_folder, write_version
 
 DEFAULT_MONTH = "2024-12-31"
 KEYS = ["branch_code", "ref_date", "client_id"]
@@ -346,6 +350,37 @@ def dormant_reactivation(spark, folder):
     return trends.dormant_reactivation(_all_months(spark, folder))
 
 
+def green_exit_model(spark, folder, **choices):
+    return green_exits.green_exit_model(_all_months(spark, folder), **choices)
+
+
+def green_survival(spark, folder):
+    columns = ("branch_code", "client_id", "ref_date", "farol", "score_band")
+    return green_exits.green_survival(checkpointed(_all_months(spark, folder).select(*columns)))
+
+
+def product_uptake_order(spark, folder, month=DEFAULT_MONTH, **choices):
+    return uptake.product_uptake_order(portfolio.typed_lines(_tables(spark, folder), [month]), **choices)
+
+
+def publishable_class_counts(spark, folder, min_count=5):
+    """The release is written as a folder for each month and read back."""
+    counts = class_release.publishable_class_counts(_all_months(spark, folder), _tables(spark, folder).branches, min_count)
+    release = write_version(counts, work_folder(spark, "class-release"), partition_by=["ref_date"])
+    return spark.read.schema(counts.schema).parquet(release)
+
+
+def score_quantile_store(spark, folder):
+    """Scores of each region and quarter, from summaries stored for each branch and month."""
+    stored = score_store.store_scores(_all_months(spark, folder), work_folder(spark, "score-summaries"))
+    regions = _tables(spark, folder).branches.select("branch_code", "region")
+    return score_store.score_quantiles(stored.join(regions, "branch_code", "left"), "region", F.trunc("ref_date", "quarter").alias("quarter"))
+
+
+def portfolio_placement(spark, folder, **choices):
+    return placement.portfolio_placement(_month(spark, folder, **choices))
+
+
 # --- data quality ----------------------------------------------------------------------------
 
 
@@ -450,6 +485,10 @@ def duplicate_client_clusters(spark, folder, **choices):
     return clusters.duplicate_client_clusters(_month(spark, folder, **choices))
 
 
+def misspelt_duplicate_clients(spark, folder, **choices):
+    return misspelt_names.misspelt_duplicate_clients(_month(spark, folder, **choices))
+
+
 def client_segments(spark, folder, **choices):
     return clusters.client_segments(_month(spark, folder, **choices))
 
@@ -491,3 +530,10 @@ def streaming_late_line_alerts(spark, folder):
     work = work_folder(spark, "late-alerts")
     refresh.run_late_line_alerts(t, _landed_lines(folder), work)
     return refresh.read_alerts(spark, work)
+
+
+def streaming_file_completion(spark, folder):
+    t = _tables(spark, folder)
+    work = work_folder(spark, "file-completion")
+    completion.run_file_completion(t, _landed_lines(folder), work)
+    return completion.file_completion(t, work)

@@ -11,10 +11,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from client_rows import client_rows, told
 from farolkit import constants as K
 from farolkit.constants import LINE_FIELDS
 from farolkit.operators.normalize import derive_age, derive_recency, type_lines
 from farolkit.operators.rollup import client_rollup
+from farolkit.operators.scoring import credit_eligibility
 from farolkit.plans.portfolio import enrich
 
 AS_OF = dt.datetime(2024, 7, 1)
@@ -141,3 +143,20 @@ def test_ids_keep_leading_zeros_and_null_ids_group(spark):
              (3, {**BASE, "client_id": "NULL"}), (4, {**BASE, "client_id": "nan"})]
     rows = enriched(spark, lines).collect()
     assert sorted(r["client_id"] or "" for r in rows) == ["", "007", "7"]
+
+
+SOUND = dict(farol=K.GREEN, has_restrictive=False, is_in_loss=False, max_delay_days=59.0, months_since_income_update=48.0, months_since_movement=6.0,
+             has_valid_contact=True)
+
+
+@pytest.mark.parametrize("change, eligible", [
+    ({}, True), ({"farol": K.RED}, False), ({"farol": K.GREY}, False), ({"farol": None}, False),
+    ({"has_restrictive": True}, False), ({"has_restrictive": None}, True), ({"is_in_loss": True}, False), ({"is_in_loss": None}, True),
+    ({"max_delay_days": 60.0}, False), ({"max_delay_days": None}, True),
+    ({"months_since_income_update": 48.1}, False), ({"months_since_income_update": None}, False),
+    ({"months_since_movement": 6.1}, False), ({"months_since_movement": None}, False),
+    ({"has_valid_contact": False}, False), ({"has_valid_contact": None}, False),
+])
+def test_each_term_of_eligibility_counts(spark, change, eligible):
+    """The class is given here, since the rules make no client green who fails another term."""
+    assert told(credit_eligibility(client_rows(spark, {**SOUND, **change})), "credit_eligible") == [(eligible,)]

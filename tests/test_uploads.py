@@ -12,6 +12,7 @@ import tempfile
 import pytest
 
 from farolkit.constants import ENFORCED_FIELDS
+from farolkit.operators.column_map import UnmappedFieldsError, apply_column_map
 from farolkit.plans.ingest import upload_ingest, upload_ingest_report
 from farolkit.sources.tables import load_tables
 from farolkit.sources.uploads import input_profile, read_delimited_upload
@@ -99,3 +100,15 @@ def test_ingest_rejects_missing_enforced_fields(spark, folder):
     typed = [r for r in lines if r["extract_id"] == 2 and r["line_no"] == 3][0]
     assert typed["income_value"] == 7060.0 and typed["has_valid_contact"] is True
     assert typed["last_movement_date"] == dt.datetime(2024, 6, 1)
+
+
+def test_one_error_names_every_unmapped_field(spark):
+    """Two enforced fields have no header and one has a header that the file lacks; optional fields may be missing."""
+    mapping = {field: header for field, header in zip(FIELDS, HEADERS) if field not in ("client_name", "score_band")}
+    file = spark.createDataFrame([tuple(ROW)], HEADERS).drop("Renda")
+    with pytest.raises(UnmappedFieldsError) as error:
+        apply_column_map(file, mapping)
+    assert error.value.missing == ["client_name", "income_value", "score_band"]
+    assert str(error.value) == "unmapped enforced fields: client_name, income_value, score_band"
+    mapped = apply_column_map(spark.createDataFrame([tuple(ROW)], HEADERS), dict(zip(FIELDS, HEADERS), portfolio="Conta")).first()
+    assert (mapped.client_name, mapped.portfolio, mapped.account_type, mapped.product_name) == (ROW[1], "Conta Corrente", "Conta Corrente", None)
