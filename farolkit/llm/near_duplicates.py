@@ -20,6 +20,8 @@ BANDS = 16
 MEMBERS_PER_TASK = 500
 #: The most central members of a band group, each of which is compared with all others.
 LEADERS = 4
+#: Documents that share a shingle with at most this many are looked up by it, not by their band.
+RARE_HOLDERS = 10
 
 
 def probminhash(text: np.ndarray, element: np.ndarray, weight: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -127,7 +129,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
        bands with most documents, which are the original and its closest copies.
        Each such pair is verified on the full shingle sets.
     3. Members of a band group whose classes still differ after that are compared with each
-       other too, so that no two similar documents that met stay apart.
+       other too, so that no two similar documents that met stay apart.  Pairs that have too
+       few shingles in common with anyone to be similar are left out.
 
     A null text counts as an empty one.  Equal texts without any word form a class; texts
     shorter than five words are compared as a whole.  Rows without an id are left out.
@@ -145,7 +148,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     pairs = checkpointed(_pairs_with_leaders(shared.join(central, "id").select("band", "id", "centrality")))
     links = checkpointed(_verified(texts, pairs, kind, threshold))
     # In a smaller group each two members have been compared already.
-    rest = _pairs_across_classes(shared.where(F.col("size") > LEADERS + 1), connected_components(links, "id", "leader"), threshold)
+    rest = _pairs_across_classes(texts, shared.where(F.col("size") > LEADERS + 1), connected_components(links, "id", "leader"), kind, threshold)
     links = links.union(_verified(texts, checkpointed(rest.join(pairs, ["id", "leader"], "left_anti")), kind, threshold))
     classes = connected_components(links, "id", "leader")
     originals = sketches.groupBy("digest").agg(F.min("id").alias("original"))
@@ -166,19 +169,45 @@ def _pairs_with_leaders(members: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
-def _pairs_across_classes(members: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """(id, leader) for each two members of a band group that are in different classes.
+def _pairs_across_classes(texts: DataFrame, members: DataFrame, classes: DataFrame, kind: str, threshold: float) -> DataFrame:
+    """(id, leader) for each two members of a band group that are in different classes and may be similar.
 
-    Of two such members, one at least is outside the group's largest class and leads the
-    pair.  Pairs whose numbers of shingles differ too much to be similar are left out.
+    What sets edited copies apart are shingles that hardly anyone else has.  Two documents
+    share at most the shingles that are common for both, and the rare ones that they are found
+    to share; for nearly all pairs that is too little.
     """
     placed = members.join(classes, F.col("id") == F.col("node"), "left").select("band", "id", "shingles", F.coalesce("component", "id").alias("class"))
     largest = placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("size")).groupBy("band") \
         .agg(F.max(F.struct("size", "class"))["class"].alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
     apart = checkpointed(placed.join(largest, "band"))
-    leaders = apart.where("class <> largest").select("band", F.col("id").alias("leader"), F.col("class").alias("leader_class"), F.col("shingles").alias("leader_shingles"))
-    similar_size = F.least("shingles", "leader_shingles") >= threshold * F.greatest("shingles", "leader_shingles")
-    return apart.join(leaders, "band").where(similar_size & F.expr("class <> leader_class and (class = largest or id < leader)")).select("id", "leader").distinct()
+    rare = checkpointed(_rare_shingles(texts, apart.select("id").distinct(), kind))
+    apart = checkpointed(apart.join(rare.groupBy("id").agg(F.count(F.lit(1)).alias("rare")), "id", "left")
+                         .withColumn("common", F.col("shingles") - F.coalesce("rare", F.lit(0))))
+    fields = ("id", "class", "shingles", "common")
+    as_leader = lambda rows: rows.select(*[c for c in rows.columns if c not in fields], *[F.col(c).alias(f"leader_{c}") for c in fields])
+
+    def may_be_similar(shared_rare):
+        shared = F.least("common", "leader_common") + shared_rare
+        return (F.col("class") != F.col("leader_class")) & (shared >= threshold * (F.col("shingles") + F.col("leader_shingles") - shared))
+
+    sharing = rare.join(rare.select("shingle", F.col("id").alias("leader_id")), "shingle").where("id < leader_id") \
+        .groupBy("id", "leader_id").agg(F.count(F.lit(1)).alias("both"))
+    known = apart.select(*fields).distinct()
+    by_rare = sharing.join(known, "id").join(as_leader(known), "leader_id").where(may_be_similar(F.col("both")))
+    # Without a rare shingle in common, mostly common ones are needed on either side.
+    mostly_common = apart.select("band", "largest", *fields).where(F.col("common") >= threshold * F.col("shingles"))
+    by_band = mostly_common.join(as_leader(mostly_common.where("class <> largest").drop("largest")), "band") \
+        .where(may_be_similar(F.lit(0)) & F.expr("class = largest or id < leader_id"))
+    return by_rare.select("id", "leader_id").union(by_band.select("id", "leader_id")).select("id", F.col("leader_id").alias("leader")).distinct()
+
+
+def _rare_shingles(texts: DataFrame, members: DataFrame, kind: str) -> DataFrame:
+    """(id, shingle) of the shingles that at most ``RARE_HOLDERS`` members have."""
+    sets = texts.join(members, "id").withColumn("targets", F.array().cast("array<int>")) \
+        .mapInArrow(_shingle_sets, f"id {kind}, targets array<int>, shingles array<int>")
+    held = sets.select("id", F.explode("shingles").alias("shingle")).distinct()
+    rare = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") <= RARE_HOLDERS)
+    return held.join(rare.select("shingle"), "shingle")
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, kind: str, threshold: float) -> DataFrame:
