@@ -64,9 +64,12 @@ def misspelt_duplicate_clients(rows: DataFrame) -> DataFrame:
     compared, so the work follows the number of similar names, not of all pairs.
     """
     named = rows.where("client_id is not null and client_name is not null").select("branch_code", "client_id", "client_name", F.col("birth_date").alias("birth"))
+    named = checkpointed(named)
     folded = named.select("client_name").distinct().withColumn("name", fold_text(F.col("client_name")))
     people = named.join(folded, "client_name").where(F.size(F.split("name", " ")) >= 2).drop("client_name")
-    people = checkpointed(people.withColumn("person", F.monotonically_increasing_id()))
+    # A client gives hundreds of keys, so few clients already are work for many tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    people = checkpointed(people.repartition(tasks).withColumn("person", F.monotonically_increasing_id()))
 
     def keyed(as_longer: bool, person: str) -> DataFrame:
         told = people.select(F.col("person").alias(person), "birth", F.explode(part_keys(F.col("name"), as_longer)).alias("name_key"))
