@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -148,9 +148,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     pairs = checkpointed(_pairs_with_leaders(shared.join(central, "id").select("band", "id", "centrality")))
     links = checkpointed(_verified(texts, pairs, kind, threshold))
     # In a smaller group each two members have been compared already.
-    rest = _pairs_across_classes(texts, shared.where(F.col("size") > LEADERS + 1), connected_components(links, "id", "leader"), kind, threshold)
-    links = links.union(_verified(texts, checkpointed(rest.join(pairs, ["id", "leader"], "left_anti")), kind, threshold))
-    classes = connected_components(links, "id", "leader")
+    rest = _pairs_across_classes(texts, shared.where(F.col("size") > LEADERS + 1), _centres(links, central), kind, threshold)
+    more = _verified(texts, checkpointed(rest.join(pairs, ["id", "leader"], "left_anti")), kind, threshold)
+    classes = connected_components(links.union(more), "id", "leader")
     originals = sketches.groupBy("digest").agg(F.min("id").alias("original"))
     named = originals.join(classes, F.col("original") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "original").alias("class_id"))
@@ -158,23 +158,31 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
 
 def _pairs_with_leaders(members: DataFrame) -> DataFrame:
-    """(id, leader) for each member of a band group and each of the group's leaders."""
-    pairs = None
-    for _ in range(LEADERS):
-        leaders = members.groupBy("band").agg(F.max(F.struct("centrality", "id"))["id"].alias("leader"))
-        members = checkpointed(members.join(leaders, "band").where("id <> leader"))
-        found = members.select("id", "leader")
-        pairs = found if pairs is None else pairs.union(found)
-        members = members.drop("leader")
-    return pairs.distinct()
+    """(id, leader) for each member of a band group and each of the group's leaders that is more central."""
+    by_centrality = Window.partitionBy("band").orderBy(F.desc("centrality"), F.desc("id"))
+    leaders = members.withColumn("place", F.row_number().over(by_centrality)).where(F.col("place") <= LEADERS) \
+        .select("band", F.col("id").alias("leader"), F.col("centrality").alias("leader_centrality"))
+    less_central = F.struct("centrality", "id") < F.struct("leader_centrality", "leader")
+    return members.join(leaders, "band").where(less_central).select("id", "leader").distinct()
+
+
+def _centres(links: DataFrame, central: DataFrame) -> DataFrame:
+    """(node, component): the most central document that each linked one reaches in two steps.
+
+    For nearly all members of a class that is the same one.
+    """
+    known = links.join(central.select(F.col("id").alias("leader"), "centrality"), "leader")
+    nearest = known.groupBy("id").agg(F.max(F.struct("centrality", "leader"))["leader"].alias("leader"))
+    onwards = nearest.select(F.col("id").alias("leader"), F.col("leader").alias("further"))
+    return nearest.join(onwards, "leader", "left").select(F.col("id").alias("node"), F.coalesce("further", "leader").alias("component"))
 
 
 def _pairs_across_classes(texts: DataFrame, members: DataFrame, classes: DataFrame, kind: str, threshold: float) -> DataFrame:
     """(id, leader) for each two members of a band group that are in different classes and may be similar.
-
     What sets edited copies apart are shingles that hardly anyone else has.  Two documents
     share at most the shingles that are common for both, and the rare ones that they are found
-    to share; for nearly all pairs that is too little.
+    to share; for nearly all pairs that is too little.  Where ``classes`` tells one class apart
+    into several, a few pairs more are compared.
     """
     placed = members.join(classes, F.col("id") == F.col("node"), "left").select("band", "id", "shingles", F.coalesce("component", "id").alias("class"))
     largest = placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("size")).groupBy("band") \
