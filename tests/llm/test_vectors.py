@@ -48,6 +48,18 @@ def test_neighbours_are_the_best(spark):
     assert exact_neighbours(table.limit(0), table).count() == exact_neighbours(table, table.limit(0)).count() == 0
 
 
+def test_many_questions_meet_rows_without_broadcast(spark):
+    """Questions too large to send to all tasks: pairs of partitions are dealt instead."""
+    table = spark.createDataFrame([row[:2] for row in some_vectors()[:300]], "vec_id long, embedding array<double>").repartition(3)
+    expected = sorted(exact_neighbours(table, table).collect())
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(exact_neighbours(table, table).collect()) == expected and len(expected) == 1500
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_negatives_fill_the_window_of_each_positive(spark):
     rows = some_vectors()
     table = spark.createDataFrame([(*row, 1) for row in rows], "vec_id long, embedding array<double>, label int, rank int").repartition(5)
