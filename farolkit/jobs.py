@@ -367,7 +367,7 @@ def publishable_class_counts(spark, folder, min_count=5):
     """The release is written as a folder for each month and read back."""
     counts = class_release.publishable_class_counts(_all_months(spark, folder), _tables(spark, folder).branches, min_count)
     release = write_version(counts, work_folder(spark, "class-release"), partition_by=["ref_date"])
-    return spark.read.schema(counts.schema).parquet(release)
+    return spark.read.schema(counts.schema).parquet(release).select(*counts.columns)
 
 
 def score_quantile_store(spark, folder):
