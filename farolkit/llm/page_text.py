@@ -32,6 +32,8 @@ PUNCTUATION = re.compile(r"[.,;:!?…、。，？！]")
 LEAST_SHARE = 0.25
 #: What a path outside the marked article counts: text there must be far richer to be taken for the article.
 UNMARKED_WEIGHT = 0.1
+#: Classes that tell what an element holds or what its text is about, not what it is itself.
+OTHERS_NAMES = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)-\S*")
 
 
 class _Blocks(HTMLParser):
@@ -39,7 +41,7 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool, str]] = [("", "", False, "")]  # tag, path, left out, path of the marked article
+        self.stack: list[tuple[str, str, bool | str, str]] = [("", "", False, "")]  # tag, path, left out ("form": by a form only), path of the marked article
         self.blocks: list[tuple[str, str, list[str]]] = []
         self.open = False
 
@@ -56,8 +58,8 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         _, path, left_out, article = self.stack[-1]
-        if not left_out:
-            left_out = self._is_left_out(tag, dict(attrs), bool(article))
+        if not left_out or left_out == "form" and tag in ("article", "main"):  # some pages put everything into one form
+            left_out = self._is_left_out(tag, dict(attrs), bool(article)) and ("form" if tag == "form" else True)
         if tag not in INLINE:
             path = f"{path}/{tag}"
         if tag in ("article", "main"):
@@ -71,9 +73,16 @@ class _Blocks(HTMLParser):
             return True
         if tag in ("html", "body", "main") or not ("class" in attrs or "id" in attrs):
             return False
-        names = set(re.findall("[a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()))
+        names = set(re.findall("[a-z]+", OTHERS_NAMES.sub("", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())))
         return bool(names & (LEFT_OUT_NAMES - {"header"} if article else LEFT_OUT_NAMES))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Like a browser, read declarations such as ``<![if x]>`` as comments; an unfinished one goes on to the end."""
+        if self.rawdata.startswith("<![CDATA[", i):
+            return super().parse_marked_section(i, report)
+        end = self.parse_bogus_comment(i, report)
+        return end if end > 0 else len(self.rawdata)
+
     def _end(self, tags: set[str], within: set[str]) -> None:
         for depth in range(len(self.stack) - 1, 0, -1):
             if self.stack[depth][0] in tags:
