@@ -40,7 +40,7 @@ class TokenBytes:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_break = self._encode("\n")
         self.known: dict[str, bytes] = {}
 
@@ -54,6 +54,12 @@ class TokenBytes:
         return [ids[4 * a : 4 * b] for a, b in zip([0, *(ends + 1).tolist()], [*ends.tolist(), len(ids) // 4])]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
+        # A special token ends the text before it, which changes how spaces there are read.
+        whole = {k: self._encode(text) for k, text in enumerate(texts) if any(token in text for token in self.special)}
+        plain = iter(self._by_words([text for k, text in enumerate(texts) if k not in whole]))
+        return [whole[k] if k in whole else next(plain) for k in range(len(texts))]
+
+    def _by_words(self, texts: list[str]) -> list[bytes]:
         # "a b\nc" becomes "\na", "b", "\nc": the first word follows a line break that is taken off again.
         cut = [("\n" + text).replace("\n", " \n").split(" ")[1:] for text in texts]
         values = [list(map(self.known.get, words)) for words in cut]
