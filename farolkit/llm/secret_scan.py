@@ -30,12 +30,18 @@ class SecretRule:
         return f"{self.kind}/{self.version}"
 
 
+_KEY_NAME = "(?:[A-Z0-9]+ ){0,3}PRIVATE KEY(?: BLOCK)?"
+#: Line breaks may be written out, as in JSON files.
+_KEY_TEXT = r"[A-Za-z0-9+/=\s\\]*+"
+#: Encrypted keys and PGP blocks begin with headers; the key text before them takes their first word.
+_KEY_HEADERS = rf"(?:(?:(?<=Proc)-Type|(?<=DEK)-Info|(?<=Version)|(?<=Comment)|(?<=Hash)|(?<=Charset)):[^\r\n\\]*+{_KEY_TEXT}){{0,9}}"
+
 #: In the order in which findings with the same start are listed.
 SECRET_RULES = (
     SecretRule("assign", 1, r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     SecretRule("access", 1, r"AKIA[A-Z0-9]+", 0, 20),
     SecretRule("hex", 1, r"(?<![0-9a-f])[0-9a-f]{24,}"),
-    SecretRule("private_key", 1, r"-----BEGIN (?:[A-Z0-9]+ ){0,3}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END (?:[A-Z0-9]+ ){0,3}PRIVATE KEY-----)?"),
+    SecretRule("private_key", 2, f"-----BEGIN {_KEY_NAME}-----{_KEY_TEXT}{_KEY_HEADERS}(?:-----END {_KEY_NAME}-----)?"),
     SecretRule("code_host_token", 1, r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|glpat-[A-Za-z0-9_-]{20,})"),
     SecretRule("chat_token", 1, r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", 1, r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
