@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..storage import checkpointed
-from .shingles import distinct_per_text, list_array, mix, plain_words, text_blocks, window_hashes
+from .shingles import distinct_per_text, list_array, mix, plain_words, spread_unspaced, text_blocks, window_hashes
 
 SHINGLE_WORDS = 5
 MINIMA = 32
@@ -28,11 +28,24 @@ def _minimum_keys(text: np.ndarray, element: np.ndarray, size_class: np.ndarray)
     return keys.view(np.int64)
 
 
+def _short_items(items: pa.Array, words: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Items of under SHINGLE_WORDS words: all their words are one shingle, and it is their only key."""
+    for width in range(1, SHINGLE_WORDS):
+        short = np.flatnonzero(np.diff(offsets) == width)
+        if len(short):
+            hashes, begins = window_hashes(words, offsets, width)
+            one = list_array((hashes[begins[short]] >> np.uint64(16)).view(np.int64), np.ones(len(short), np.int64), pa.int64())
+            yield pa.RecordBatch.from_arrays([items.take(pa.array(short)), pa.array(np.full(len(short), -width, np.int32)), one, one],
+                                             ["item", "size_class", "shingles", "keys"])
+
+
 def _item_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words = plain_words()
+    plain = plain_words()
     for batch in batches:
         for part in text_blocks(batch):
-            text, element, _ = distinct_per_text(*window_hashes(*words(part.column("text")), SHINGLE_WORDS))
+            words, offsets = plain(spread_unspaced(part.column("text")))
+            yield from _short_items(part.column("item"), words, offsets)
+            text, element, _ = distinct_per_text(*window_hashes(words, offsets, SHINGLE_WORDS))
             if not len(text):
                 continue
             present, counts = np.unique(text, return_counts=True)
@@ -55,18 +68,36 @@ def _shingle_filter(items: DataFrame) -> bytes:
 
 
 def _passages(shingle_filter: bytes, size_classes: list[int], threshold: float):
-    """The passages of each document that hold enough item shingles for an item of each size class."""
+    """The passages of each document that hold enough item shingles for an item of each size class.
+
+    A negative size class is that of short items with so many words; the whole document is their passage.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = plain_words()
+        plain = plain_words()
         known = np.unpackbits(np.frombuffer(shingle_filter, np.uint8), bitorder="little").view(bool)
+
+        def known_windows(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """(text, place, shingle) of each window that an item may hold."""
+            hashes, begins = window_hashes(words, offsets, width)
+            at = np.flatnonzero(known[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+            text = np.searchsorted(begins, at, side="right") - 1
+            return text, at - begins[text], hashes[at] >> np.uint64(16)
+
         for batch in batches:
             for part in text_blocks(batch):
-                hashes, begins = window_hashes(*words(part.column("text")), SHINGLE_WORDS)
-                at = np.flatnonzero(known[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
-                text = np.searchsorted(begins, at, side="right") - 1
-                place, element = at - begins[text], hashes[at] >> np.uint64(16)
-                for size_class in size_classes:
+                words, offsets = plain(spread_unspaced(part.column("text")))
+                for size_class in (c for c in size_classes if c < 0):
+                    text, _, element = known_windows(words, offsets, -size_class)
+                    rows = np.unique(np.stack((text, element.view(np.int64)), axis=1), axis=0)
+                    owners, counts = np.unique(rows[:, 0], return_counts=True)
+                    held = list_array(rows[:, 1], counts, pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("id").take(pa.array(owners)), pa.array(np.full(len(owners), size_class, np.int32)),
+                         pa.array(np.zeros(len(owners), np.int64)), held, held],
+                        ["id", "size_class", "passage", "shingles", "keys"])
+                text, place, element = known_windows(words, offsets, SHINGLE_WORDS)
+                for size_class in (c for c in size_classes if c >= 0):
                     # An item of this class has fewer than ``step`` shingles: the passage of
                     # two steps that begins at or before its first shingle holds all of it.
                     step = 2 << size_class
@@ -101,14 +132,16 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
     that a filter of fixed size knows from the items count in a passage.  Passages and
     items that agree in one of 32 hash minima are compared exactly.
 
-    Items of under five words have no shingle and are never found.  Null texts count as
-    empty.  Rows without an id are left out.  Other columns are ignored.
+    An item of one to four words is found wherever these words follow each other, so an item
+    of a single common word is found in every document that holds it.  Each character of a
+    script without spaces, such as Chinese or Thai, counts as a word.  Items without any word
+    are never found.  Null texts count as empty.  Rows without an id are left out.  Other columns are ignored.
     """
     kind = docs.schema[id_column].dataType.simpleString()
     item_kind = items.schema[item_column].dataType.simpleString()
     index = checkpointed(items.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text")).where("item is not null")
                          .mapInArrow(_item_index, f"item {item_kind}, size_class int, shingles array<bigint>, keys array<bigint>"))
-    size_classes = sorted(r[0] for r in index.select("size_class").distinct().collect())  # at most 32: powers of two
+    size_classes = sorted(r[0] for r in index.select("size_class").distinct().collect())  # at most 36: powers of two and short lengths
     passages = checkpointed(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null").mapInArrow(
         _passages(_shingle_filter(index), size_classes, threshold),
         f"id {kind}, size_class int, passage bigint, shingles array<bigint>, keys array<bigint>"))

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from .shingles import mix, spaced_words, text_blocks
+from .shingles import mix, spaced_words, spread_unspaced, text_blocks
 
 REGISTERS = 128
 MASK = (1 << 60) - 1
-#: Texts with longer words on average, in bytes, are parsed by character instead.
-LONG_WORDS = 40
+#: A word too long to be one; it is parsed by character.
+LONG_WORD = r"[^ \t\n\v\f\r]{41,}"
 
 
 def phrases(symbols: list[int]) -> set[int]:
@@ -38,17 +41,24 @@ def signature(phrase_hashes: set[int]) -> bytes:
     return np.where(filled, mix(least) % np.uint64(255) + np.uint64(1), 0).astype(np.uint8).tobytes()
 
 
+def symbols_apart(texts: pa.Array) -> pa.Array:
+    """Texts with spaces around each symbol of the parse: a word, or a character of an unspaced script or of an overlong word."""
+    texts = spread_unspaced(texts)
+    overlong = pa.compute.match_substring_regex(texts, LONG_WORD)
+    if not pa.compute.any(overlong).as_py():
+        return texts
+    return pa.array([re.sub(LONG_WORD, lambda word: " ".join(word[0]), text) if long else text
+                     for text, long in zip(texts.to_pylist(), overlong.to_pylist())], pa.large_string())
+
+
 @F.pandas_udf(StringType())
 def _fingerprints(texts: pd.Series) -> pd.Series:
     words, out = spaced_words(), []
     batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
     for part in text_blocks(batch):
-        hashes, offsets = words(part.column("text"))
-        for row, text in enumerate(part.column("text")):
-            symbols = hashes[offsets[row] : offsets[row + 1]]
-            if len(text.as_buffer() or b"") > LONG_WORDS * max(len(symbols), 1):
-                symbols = mix(np.frombuffer(text.as_py().encode("utf-32-le"), "<u4").astype(np.uint64))
-            out.append(signature(phrases((symbols & np.uint64(MASK)).tolist())).hex())
+        hashes, offsets = words(symbols_apart(part.column("text")))
+        symbols = (hashes & np.uint64(MASK)).tolist()
+        out += [signature(phrases(symbols[a:b])).hex() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
     return pd.Series(out, dtype=object)
 
 
@@ -66,6 +76,8 @@ def phrase_fingerprint(text: Column | str) -> Column:
 
     The text is parsed as a dictionary compressor does, into phrases that each extend a
     phrase seen before by one word, and the set of phrases is reduced to 128 hash minima.
+    In scripts without spaces and in words of over 40 characters, each character counts as a
+    word; the rest of such a text is still read by words.
     Texts that would compress each other well share phrases.  Equal texts have equal
     fingerprints.  A null text counts as an empty one, whose fingerprint is all zeros.
     """

@@ -139,6 +139,25 @@ def spaced_words() -> WordHasher:
     return WordHasher(b" \t\n\v\f\r", fold_case=False)
 
 
+#: A character of a script that is written without spaces between words, or wide punctuation
+#: (typographic, ideographic and full-width).  All take three bytes or more.
+UNSPACED = (r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+            r"|[\x{2010}-\x{2027}\x{2030}-\x{205E}\x{3001}-\x{3003}\x{3008}-\x{301F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]")
+
+
+def spread_unspaced(texts: pa.Array) -> pa.Array:
+    """Texts in which each character of an unspaced script is a word of its own and wide punctuation is a space.
+
+    All else stays as it is, and so does a null text.
+    """
+    texts = texts.cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[offsets[0] : offsets[-1]]
+    if not (data >= 0xE0).any():  # nothing of three bytes or more
+        return texts
+    return pa.compute.replace_substring_regex(texts, UNSPACED, r" \1 ")
+
+
 def text_blocks(batch: pa.RecordBatch, column: str = "text", limit: int = 4 << 20, rows: int = 1 << 15):
     """Slices of a batch with about ``limit`` bytes of text and at most ``rows`` rows each.
 
