@@ -7,16 +7,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..storage import checkpointed
 from .shingles import list_array, text_blocks
 
 TRIGRAM_BITS = 16
-#: Labelled documents that the text model is fitted on, at most, and characters of each.
+#: Labelled documents that the text model is fitted on, at most, shared evenly by the languages; each has at least one.
 TRAINING_DOCUMENTS = 4_000
-TRAINING_CHARACTERS = 2_000
 #: Neighbouring trigrams repeat each other's evidence, and no text is certain beyond this many.
 TRIGRAM_WEIGHT = 0.3
 MOST_TRIGRAMS = 2_000
@@ -41,6 +40,18 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (code ^ (code >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - TRIGRAM_BITS), begins
 
 
+def _trigram_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each trigram occurs in each language; a text weighs as MOST_TRIGRAMS trigrams at most."""
+    for batch in batches:
+        for part in text_blocks(batch):
+            codes, begins = _trigrams(part.column("text"))
+            counts = np.diff(begins)
+            keys = np.repeat(part.column("language").to_numpy(zero_copy_only=False).astype(np.int64) << TRIGRAM_BITS, counts) | codes
+            keys, place = np.unique(keys, return_inverse=True)
+            weights = np.bincount(place, np.repeat(np.minimum(1, MOST_TRIGRAMS / np.maximum(counts, 1)), counts), len(keys))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(weights)], ["key", "weight"])
+
+
 class TextModel:
     """Naive Bayes over hashed trigrams."""
 
@@ -49,22 +60,26 @@ class TextModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, text_column: str, language_column: str) -> TextModel:
-        """Fit on a random sample of the labelled rows: at most TRAINING_DOCUMENTS rows, of which
-        the first TRAINING_CHARACTERS characters are used.
+        """Fit on whole texts of a random sample: at most TRAINING_DOCUMENTS rows, or one for each
+        language if there are more languages.
 
-        This sample only teaches what each language looks like; a language that no row
-        declares can't be found.
+        The languages are all that any row declares, however rare; each gets an equal share
+        of the sample, or all its rows if it has fewer.
         """
-        share = 4 * TRAINING_DOCUMENTS / max(labelled.where(F.col(language_column).isNotNull()).count(), 1)
-        if share < 1:  # so that all tasks together offer a few times the rows needed
-            labelled = labelled.where(F.col(language_column).isNotNull()).sample(share, seed=1)
-        rows = labelled.select(F.substring(text_column, 1, TRAINING_CHARACTERS).alias("text"), F.lower(F.trim(language_column)).alias("language"))
-        rows = rows.where("length(text) > 20 and language <> ''").orderBy(F.xxhash64("text"), "text", "language").limit(TRAINING_DOCUMENTS).toArrow()
-        languages = sorted(set(rows.column("language").to_pylist()))
-        counts = np.full((len(languages), 1 << TRIGRAM_BITS), 0.05)
-        for number, language in enumerate(languages):
-            texts = rows.filter(pa.compute.equal(rows.column("language"), language)).column("text").combine_chunks()
-            counts[number] += np.bincount(_trigrams(texts)[0], minlength=1 << TRIGRAM_BITS)
+        rows = labelled.select(F.col(text_column).alias("text"), F.lower(F.trim(language_column)).alias("language")).where("language <> '' and text <> ''")
+        sizes = dict(rows.groupBy("language").count().orderBy("language").collect())  # one row for each language
+        languages, quota = list(sizes), max(TRAINING_DOCUMENTS // max(len(sizes), 1), 1)
+        if not languages:
+            return cls([], np.zeros((0, 1 << TRIGRAM_BITS), np.float32))
+        # All tasks together offer a few times the rows needed, and small languages all they have.
+        offered = rows.sampleBy("language", {language: min(1.0, (4 * quota + 16) / size) for language, size in sizes.items()}, seed=1)
+        number = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("text"), "text"))
+        sample = offered.withColumn("number", number).where(F.col("number") <= quota)
+        found = sample.select("text", (F.array_position(F.array(*map(F.lit, languages)), F.col("language")) - 1).alias("language")) \
+            .mapInArrow(_trigram_weights, "key bigint, weight double").groupBy("key").agg(F.sum("weight").alias("weight")).toArrow()
+        counts = np.full(len(languages) << TRIGRAM_BITS, 0.05)
+        counts[found.column("key").to_numpy()] += found.column("weight").to_numpy()
+        counts = counts.reshape(len(languages), -1)
         return cls(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
 
     def scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

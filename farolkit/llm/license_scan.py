@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +32,11 @@ LICENSE_TITLES = [
     ("cddl-1.0", "common development and distribution license"), ("cecill-2.1", "cecill(?: free software license)?"), ("cpl-1.0", "common public license"),
     ("ecl-2.0", "educational community license"), ("epl-1.0", "eclipse public license v? ?1(?: 0)?"), ("epl-2.0", "eclipse public license(?: v? ?2(?: 0)?)?"),
     ("eupl-1.2", "european union public licen[cs]e"), ("gfdl", "gnu free documentation license"), ("gpl-1.0", "gnu general public license v?(?:ersion )?1(?: 0)?"),
-    ("gpl-2.0", "gnu general public license v?(?:ersion )?2(?: 0)?"), ("gpl-3.0", "gnu general public license v?(?:ersion )?3(?: 0)?"), ("gpl-2.0", "gpl ?v?2(?: 0)?"),
-    ("gpl-3.0", "gpl ?v?3(?: 0)?"), ("gpl", "gnu gpl"), ("ipl-1.0", "ibm public license"), ("isc", "isc license"), ("lgpl-2.1", "gnu lesser general public license v?(?:ersion )?2 1"),
+    ("gpl-2.0", "gnu general public license v?(?:ersion )?2(?: 0)?"), ("gpl-3.0", "gnu general public license v?(?:ersion )?3(?: 0)?"), ("gpl-2.0", "gpl(?: version)? ?v?2(?: 0)?"),
+    ("gpl-3.0", "gpl(?: version)? ?v?3(?: 0)?"), ("gpl", "gnu gpl"), ("ipl-1.0", "ibm public license"), ("isc", "isc license"), ("lgpl-2.1", "gnu lesser general public license v?(?:ersion )?2 1"),
     ("lgpl-3.0", "gnu lesser general public license v?(?:ersion )?3(?: 0)?"), ("lgpl", "gnu lesser general public license"), ("lgpl", "gnu library general public license"),
-    ("lgpl", "lgpl"), ("lppl-1.3c", "latex project public license"), ("mit", "mit licen[cs]e"), ("mit", "expat license"), ("mpl-1.1", "mozilla public license (?:version )?1 1"),
-    ("mpl-2.0", "mozilla public license(?: (?:version )?2(?: 0)?)?"), ("ms-pl", "microsoft public license"), ("ms-rl", "microsoft reciprocal license"), ("ncsa", "university of illinois ncsa"),
+    ("lgpl-2.1", "lgpl(?: version)? ?v?2 1"), ("lgpl-3.0", "lgpl(?: version)? ?v?3(?: 0)?"), ("lgpl", "lgpl"), ("lppl-1.3c", "latex project public license"), ("mit", "mit licen[cs]e"), ("mit", "expat license"), ("mpl-1.1", "mozilla public license (?:v(?:ersion)? ?)?1 1"),
+    ("mpl-2.0", "mozilla public license(?: (?:v(?:ersion)? ?)?2(?: 0)?)?"), ("ms-pl", "microsoft public license"), ("ms-rl", "microsoft reciprocal license"), ("ncsa", "university of illinois ncsa"),
     ("odbl-1.0", "open database license"), ("odc-by-1.0", "open data commons attribution"), ("ofl-1.1", "sil open font license"), ("osl-3.0", "open software license"),
     ("postgresql", "postgresql license"), ("psf-2.0", "python software foundation license"), ("public-domain", "public domain"), ("unlicense", "unlicense"),
     ("upl-1.0", "universal permissive license"), ("wtfpl", "wtfpl"), ("zlib", "zlib license"), ("zpl-2.1", "zope public license"),
@@ -45,6 +46,13 @@ GRANTS = [
     (3, 0.95, "licensed under (?:the )?(?:terms of (?:the )?)?"), (3, 0.95, "released under (?:the )?(?:terms of (?:the )?)?"), (3, 0.95, "distributed under (?:the )?(?:terms of (?:the )?)?"),
     (3, 0.9, "available under (?:the )?(?:terms of (?:the )?)?"), (3, 0.9, "published under (?:the )?(?:terms of (?:the )?)?"), (2, 0.9, "spdx license identifier "), (1, 0.7, ""),
 ]
+#: The standard headers of the GNU licenses name the version after the publisher.
+PUBLISHED = " as published by the free software foundation (?:either )?version "
+HEADERS = [
+    ("gpl-2.0", "gnu general public license" + PUBLISHED + "2"), ("gpl-3.0", "gnu general public license" + PUBLISHED + "3"),
+    ("lgpl-2.0", "gnu (?:lesser|library) general public license" + PUBLISHED + "2"), ("lgpl-2.1", "gnu lesser general public license" + PUBLISHED + "2 1"),
+    ("lgpl-3.0", "gnu lesser general public license" + PUBLISHED + "3"), ("agpl-3.0", "gnu affero general public license" + PUBLISHED + "3"),
+]
 #: Notices without a license's name: label, confidence and pattern.
 NOTICES = [
     ("mit", 0.9, "permission is hereby granted free of charge to any person obtaining a copy"), ("isc", 0.9, "permission to use copy modify and or distribute this software for any purpose"),
@@ -55,13 +63,17 @@ NOTICES = [
 #: Words that a rule looks at, from its first one on.
 REACH = 16
 #: Words that begin a title too, since its version can be joined to its first word.
-JOINED_WORDS = {"gpl": ("gplv2", "gplv3", "gpl2", "gpl3"), "agpl": ("agplv3", "agplv", "agpl3")}
+JOINED_WORDS = {"gpl": ("gplv2", "gplv3", "gpl2", "gpl3"), "agpl": ("agplv3", "agplv", "agpl3"), "lgpl": ("lgplv2", "lgplv3", "lgpl2", "lgpl3")}
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def license_rules() -> list[dict]:
-    """All rules in order: each title in each form of grant, then the notices without a title."""
+    """All rules in order: each title in each form of grant, each label as a declared identifier,
+    the standard headers, then the notices without a title."""
     rules = [(label, priority, confidence, before + title, title.split(" ")[0].split("(")[0]) for priority, confidence, before in GRANTS for label, title in LICENSE_TITLES]
+    identifiers = sorted({label for label, _ in LICENSE_TITLES} | {label for label, _ in HEADERS})
+    rules += [(label, 4, 0.99, "spdx license identifier " + re.sub("[-.]", " ", label), "spdx") for label in identifiers]
+    rules += [(label, 3, 0.95, pattern, "published") for label, pattern in HEADERS]
     rules += [(label, 1, confidence, pattern, pattern.split(" ")[1]) for label, confidence, pattern in NOTICES]
     return [{"label": label, "priority": priority, "confidence": confidence, "pattern": f"^(?:{pattern})(?= |$)", "first": pattern.split(" ")[0].split("(")[0], "keyword": keyword}
             for label, priority, confidence, pattern, keyword in rules]

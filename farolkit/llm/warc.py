@@ -26,15 +26,18 @@ LEAST_SHARED_BYTES = 100
 #: The seek table's magic numbers: of a skippable frame, and of the table's last four bytes.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 ID_PREFIX = "urn:page:"
+UNCHANGED_ADDRESS = "X-Page-Address"
 
 
 def warc_record(page: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
     """A response record, or a revisit record without payload if the page refers to another."""
+    target = quote(url, safe="%/:=&?~#+!$,;'@()*[]") if url else None
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
     block = http if refers_to is not None else http + payload
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<{ID_PREFIX}{quote(page or '')}>"), ("WARC-Date", date),
-        ("WARC-Target-URI", quote(url, safe="%/:=&?~#+!$,;'@()*[]") if url else None), ("WARC-Payload-Digest", f"sha256:{digest}"),
+        # An address that is no valid URI is also kept as it was.
+        ("WARC-Target-URI", target), (UNCHANGED_ADDRESS, None if target == (url or None) else quote(url)), ("WARC-Payload-Digest", f"sha256:{digest}"),
         ("WARC-Refers-To", None if refers_to is None else f"<{ID_PREFIX}{quote(refers_to)}>"),
         ("WARC-Profile", None if refers_to is None else "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         ("Content-Type", "application/http;msgtype=response"), ("Content-Length", str(len(block))),
@@ -180,7 +183,7 @@ def _described(data: bytes) -> Iterator[dict]:
     for fields, payload in parse_records(data):
         revisit = fields["WARC-Type"] == "revisit"
         name = lambda key: unquote(fields[key][len(ID_PREFIX) + 1 : -1]) or None if key in fields else None
-        yield {"page": name("WARC-Record-ID"), "url": unquote(fields["WARC-Target-URI"]) if "WARC-Target-URI" in fields else None, "record_type": fields["WARC-Type"],
+        yield {"page": name("WARC-Record-ID"), "url": unquote(fields[UNCHANGED_ADDRESS]) if UNCHANGED_ADDRESS in fields else fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
                "refers_to": name("WARC-Refers-To"), "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest(),
                "payload": None if revisit else payload}
 
