@@ -19,25 +19,25 @@ from farolkit.storage import work_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language could be told."""
+    """Documents whose language could be told; rows without an id can't be followed further and go too."""
     accepted = identify_language(docs).where("accepted").select("doc_id")
     return docs.join(accepted, "doc_id", "left_semi")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each class of near-duplicates."""
+    """The first document of each class of near-duplicates, once if its row is repeated."""
     originals = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(originals, "doc_id", "left_semi")
+    return docs.join(originals, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in which no benchmark item was found."""
+    """Documents in which no benchmark item was found; rows that share an id are judged together."""
     found = benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id")
     return docs.join(found, "doc_id", "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with their secrets masked."""
+    """All documents, with their secrets masked and their lengths counted anew."""
     masked = redact_secrets(docs, work_folder(spark, "secret-ledger"))
     return masked.selectExpr(*[f"cast(length(text) as bigint) as {c}" if c == "n_chars" else c for c in docs.columns])
 
