@@ -23,6 +23,8 @@ SHARD_DOCUMENTS = 4_000
 #: A document is placed among others by so many of its most telling terms.
 TELLING_TERMS = 12
 K1, B = 1.2, 0.75
+#: Terms that more than this share of a shard's documents hold are scored by a matrix product.
+COMMON_SHARE = 0.04
 #: Words whose tokens a Python worker remembers.
 KNOWN_WORDS = 800_000
 
@@ -127,6 +129,24 @@ def telling_terms(tokens: np.ndarray, lengths: np.ndarray, corpus: Corpus) -> tu
     return term[best], np.bincount(document[best], minlength=len(lengths))
 
 
+def _common_scores(document: np.ndarray, term: np.ndarray, weight: np.ndarray, holders: np.ndarray, count: int) -> np.ndarray:
+    """What common terms add to the score of each pair (seed, neighbour), as one product of matrices.
+
+    Their postings hold most of the index, and a product costs far less than reading them for every seed.
+    """
+    common = np.flatnonzero(holders > COMMON_SHARE * count)
+    scores = np.zeros((count, count), np.float32)
+    row = np.full(len(holders), -1)
+    for at in range(0, len(common), 1024):
+        row[:] = -1
+        row[common[at : at + 1024]] = np.arange(len(common[at : at + 1024]))
+        held = np.flatnonzero(row[term] >= 0)
+        weights = np.zeros((len(common[at : at + 1024]), count), np.float32)
+        weights[row[term[held]], document[held]] = weight[held]
+        scores += (weights > 0).T.astype(np.float32) @ weights
+    return scores
+
+
 def related_order(tokens: np.ndarray, lengths: np.ndarray, corpus: Corpus) -> np.ndarray:
     """The documents of a shard in the order in which they fill sequences.
 
@@ -137,8 +157,9 @@ def related_order(tokens: np.ndarray, lengths: np.ndarray, corpus: Corpus) -> np
     count = len(lengths)
     document, term, weight = corpus.weights(tokens, lengths)
     holders = np.bincount(term)
+    by_common_terms = _common_scores(document, term, weight, holders, count)
     # Terms that a single document holds find nothing.
-    useful = np.flatnonzero(holders[term] > 1)
+    useful = np.flatnonzero((holders[term] > 1) & (holders[term] <= COMMON_SHARE * count))
     narrow = np.uint16 if len(holders) <= 1 << 16 else np.int64  # 16-bit keys are sorted in linear time
     by_term = useful[np.argsort(term[useful].astype(narrow), kind="stable")]
     posting_documents, posting_weights = document[by_term], weight[by_term]
@@ -167,9 +188,9 @@ def related_order(tokens: np.ndarray, lengths: np.ndarray, corpus: Corpus) -> np
             seed = best if filled else -1
             if filled:
                 spans = [slice(begins[t], begins[t + 1]) for t in own_terms[own[seed] : own[seed + 1]]]
-                scores = np.zeros(count)
+                scores = by_common_terms[seed].astype(np.float64)
                 if spans:
-                    scores = np.bincount(np.concatenate([posting_documents[s] for s in spans]), np.concatenate([posting_weights[s] for s in spans]), count)
+                    scores += np.bincount(np.concatenate([posting_documents[s] for s in spans]), np.concatenate([posting_weights[s] for s in spans]), count)
                 scores *= unused
     return np.array(order)
 
