@@ -44,6 +44,7 @@ class TokenBytes:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_break = self._encode("\n")
+        self.marks = {mark: self._encode(mark) for mark in ".,"}
         self.known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
@@ -66,11 +67,15 @@ class TokenBytes:
         cut = [("\n" + text).replace("\n", " \n").split(" ")[1:] for text in texts]
         values = [list(map(self.known.get, words)) for words in cut]
         new = {word for words, found in zip(cut, values) if None in found for word, value in zip(words, found) if value is None}
+        # A full stop or comma after a letter or digit is split off by the tokenizer too.
+        marked = {word for word in new if word[-1:] in self.marks and word[-2:-1].isascii() and word[-2:-1].isalnum()}
+        new = (new - marked) | {stem for word in marked if (stem := word[:-1]) not in self.known}
         after_gap = {word for word in new if not word.lstrip("\n") or word[-1].isspace() or word.removeprefix("\n")[0].isspace()}
         spaced = [word for word in new - after_gap if word[0] != "\n"]
         first = [word for word in new - after_gap if word[0] == "\n"]
         learned = dict(zip(spaced, self._learn(spaced, " ")))
         learned |= zip(first, (self.line_break + ids for ids in self._learn([word[1:] for word in first], "")))
+        learned |= {word: (self.known.get(word[:-1]) or learned[word[:-1]]) + self.marks[word[-1]] for word in marked}
         if len(self.known) < KNOWN_WORDS:
             self.known |= learned
         out = []
@@ -107,10 +112,13 @@ class Corpus:
 
 
 def _distinct_terms(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    document = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
-    keys = np.sort((document << np.uint64(32)) | tokens)
+    bits = 8 * tokens.itemsize
+    kind = np.uint32 if bits == 16 and len(lengths) <= 1 << 16 else np.uint64  # shorter keys are sorted faster
+    keys = np.repeat(np.arange(len(lengths), dtype=kind) << kind(bits), lengths)
+    keys |= tokens
+    keys.sort()
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return (keys[first] >> np.uint64(32)).astype(np.int64), (keys[first] & np.uint64(0xFFFFFFFF)).astype(np.int64), \
+    return (keys[first] >> kind(bits)).astype(np.int64), (keys[first] & kind((1 << bits) - 1)).astype(np.int64), \
         np.diff(np.concatenate((first, [len(keys)])))
 
 
@@ -122,7 +130,9 @@ def telling_terms(tokens: np.ndarray, lengths: np.ndarray, corpus: Corpus) -> tu
     document, term, weight = corpus.weights(tokens, lengths)
     shared = np.flatnonzero((corpus.holders[term] > 1) & (term != SEPARATOR))
     document, term, weight = document[shared], term[shared], weight[shared]
-    by_weight = np.lexsort((term, -weight, document))
+    # Positive floats are in the order of their bits; equal weights stay in the order of their terms.
+    heaviest_first = np.uint64(0xFFFFFFFF) - weight.astype(np.float32).view(np.uint32)
+    by_weight = np.argsort((document.astype(np.uint64) << np.uint64(32)) | heaviest_first, kind="stable")
     begins = np.searchsorted(document, np.arange(len(lengths)))
     best = by_weight[np.arange(len(document)) - begins[document] < TELLING_TERMS]
     best = best[np.lexsort((term[best], -corpus.holders[term[best]], document[best]))]
@@ -228,7 +238,7 @@ def _tokenize(tokenizer_file: str, width: str):
 def _joined(tokens: list[bytes], width: str) -> tuple[np.ndarray, np.ndarray]:
     """All tokens of some documents, and the length of each."""
     joined = np.frombuffer(b"".join(tokens), width)
-    return joined.astype(np.uint64), np.array([len(t) for t in tokens], dtype=np.int64) // joined.itemsize
+    return joined, np.array([len(t) for t in tokens], dtype=np.int64) // joined.itemsize
 
 
 def _count_terms(width: str, terms: int):
