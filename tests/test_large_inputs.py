@@ -7,6 +7,7 @@ from farolkit.operators.clusters import duplicate_client_clusters
 from farolkit.operators.components import connected_components
 from farolkit.operators.filters import portfolio_options_by_branch
 from farolkit.operators.stats import exact_quantiles, global_rank
+from farolkit.sources.tables import load_tables
 
 
 def test_ranks_of_many_rows_have_no_gap_and_lose_no_row(spark):
@@ -54,3 +55,13 @@ def test_jobs_take_another_month_order_and_filter(spark, sf0001):
     rows = jobs.action_list(spark, sf0001, month="2024-06-30", sort_by="recency", classes=["Verde", "Vermelho"]).toPandas()
     whole = jobs.farol_distribution(spark, sf0001, month="2024-06-30").toPandas().set_index("farol")
     assert len(rows) == whole.drop("Cinza").iloc[:, 0].sum() and sorted(rows["rank"]) == list(range(1, len(rows) + 1))
+
+
+def test_long_stages_run_in_methods_that_the_jvm_compiles(spark, sf0001):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(limit)
+    for given, expected in ((65535, 8000), (4000, 4000)):
+        spark.conf.set(limit, given)
+        load_tables(spark, sf0001)
+        assert int(spark.conf.get(limit)) == expected
+    spark.conf.set(limit, before)

@@ -6,6 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from farolkit.functions import mask_name, parse_day_first, parse_decimal, parse_flag, canonical_client_id
+from farolkit.functions.text import ustrip
 from farolkit.operators.rules import parse_score_band
 
 
@@ -27,6 +28,19 @@ def test_dates_with_time_and_invalid(spark):
     assert got[2:] == [None] * 9
 
 
+def test_dates_of_other_shapes_are_rejected(spark):
+    got = one_col(spark, ["2024", "2024-04", "2024-04-03T10:05", "2024-04-03 10:05Z", "2024-04-03 10", "3/4/20245", "2024-04-03 10:5",
+                          "31/12/1676", "01/01/2263"], parse_day_first)
+    assert got == [None] * 9
+    assert one_col(spark, ["1/1/1677", "2262-12-31 23:59:59"], parse_day_first) == [dt.datetime(1677, 1, 1), dt.datetime(2262, 12, 31, 23, 59, 59)]
+
+
+def test_trimming_takes_the_same_white_space_as_a_unicode_pattern(spark):
+    texts = spark.range(1, 0xD800).select(F.decode(F.unhex(F.lpad(F.hex("id"), 4, "0")), "UTF-16BE").alias("c")) \
+        .select(F.concat("c", F.lit(" a b"), "c").alias("v"))
+    assert texts.where(ustrip(F.col("v")) != F.regexp_replace("v", r"(?U)^\s+|\s+$", "")).count() == 0
+
+
 def test_numbers(spark):
     got = one_col(spark, ["1234.5", "1e3", "-7", " 5 ", ".5", "1.234,56", "R$ 10", "50%", "1d", "NaN", "inf", "1e400", None, ""],
                   parse_decimal)
