@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..constants import DATE_FIELDS, FLAG_FIELDS, LINE_FIELDS, NUMBER_FIELDS
 from ..functions import canonical_client_id, fold_text, is_na, ustrip
-from ..plans.extracts import EXTRACT_FIELDS, ROWS_LAYOUT, effective_extracts, upload_file_status, upload_text_lines
+from ..plans.extracts import EXTRACT_FIELDS, ROWS_LAYOUT, effective_extracts, row_lines, upload_file_status, upload_text_lines
 from ..sources.tables import PortfolioTables
 from ..storage import write_version
 from ..sources.uploads import decode_upload_lines, upload_headers
@@ -188,9 +188,10 @@ def late_line_report(tables: PortfolioTables, grace_days: float = 7) -> DataFram
 def field_fill_rates(tables: PortfolioTables) -> DataFrame:
     """Per month and logical field: lines, lines missing after typing, and the share.
 
-    Counts are one aggregate per month; only that small result is unpivoted.
+    Copies of a line are counted once.  Each line is shortened to one bit per field before its
+    copies are brought together, so the texts are neither shuffled nor sorted.
     """
-    lines = effective_row_lines(tables)
+    lines = row_lines(tables)
     flags_raw = lines.withColumns({f"_raw_{f}": F.col(f) for f in FLAG_FIELDS})
     typed = normalize_numbers(normalize_dates(normalize_text(flags_raw)), delay_default=None)
     def missing(f):
@@ -198,9 +199,12 @@ def field_fill_rates(tables: PortfolioTables) -> DataFrame:
             t = ustrip(F.col(f"_raw_{f}"))
             return is_na(F.col(f"_raw_{f}")) | t.isNull() | (t == "") | is_na(t)
         return F.col(f).isNull()
-    counts = typed.groupBy("ref_date").agg(
+    bits = sum((F.when(missing(f), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, f in enumerate(LINE_FIELDS)), F.lit(0).cast("long"))
+    per_line = typed.select("line_id", "ref_date", bits.alias("_missing")).groupBy("line_id").agg(
+        F.first("ref_date").alias("ref_date"), F.first("_missing").alias("_missing"))
+    counts = per_line.groupBy("ref_date").agg(
         F.count(F.lit(1)).alias("_lines"),
-        *[F.count_if(missing(f)).alias(f"_m_{f}") for f in LINE_FIELDS],
+        *[F.sum(F.getbit("_missing", F.lit(i))).alias(f"_m_{f}") for i, f in enumerate(LINE_FIELDS)],
     )
     rows = F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"_m_{f}").alias("missing")) for f in LINE_FIELDS]))
     return counts.select("ref_date", "_lines", rows).select(

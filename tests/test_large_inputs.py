@@ -65,3 +65,8 @@ def test_long_stages_run_in_methods_that_the_jvm_compiles(spark, sf0001):
         load_tables(spark, sf0001)
         assert int(spark.conf.get(limit)) == expected
     spark.conf.set(limit, before)
+
+
+def test_fill_rates_shuffle_no_texts(spark, sf0001):
+    plan = jobs.field_fill_rates(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
