@@ -6,7 +6,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from farolkit.functions import mask_name, parse_day_first, parse_decimal, parse_flag, canonical_client_id
+from farolkit.constants import DATE_FIELDS, FLAG_FIELDS, NUMBER_FIELDS, TEXT_FIELDS
 from farolkit.functions.text import ustrip
+from farolkit.operators.normalize import type_lines
 from farolkit.operators.rules import parse_score_band
 
 
@@ -53,6 +55,19 @@ def test_flags(spark):
     assert one_col(spark, truthy + falsy, parse_flag) == [True] * len(truthy) + [False] * len(falsy)
 
 
+def test_unusual_white_space_around_values(spark):
+    assert one_col(spark, ["\xa05\n", "7\x85", "5 0"], parse_decimal) == [5.0, 7.0, None]
+    assert one_col(spark, ["\u2003n\xc3O\n", "\xa0NULL", "0\x85", "n o", "1e-400", "1e400"], parse_flag) == [False, False, False, True, False, True]
+    assert one_col(spark, ["03/04/2024\n", "\u200303/04/2024", "03/ 4/2024"], parse_day_first) == [dt.datetime(2024, 4, 3)] * 2 + [None]
+
+
+def test_typing_copies_each_line_once(spark):
+    fields = [*TEXT_FIELDS, *DATE_FIELDS, *NUMBER_FIELDS, *FLAG_FIELDS]
+    lines = spark.range(1).select(*[F.col("id").cast("string").alias(f) for f in fields]).repartition(2)
+    plan = type_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan[:plan.index("Repartition")].count("Project") == 1
+
+
 def test_score_band_readings(spark):
     df = spark.createDataFrame([(v,) for v in ["N03", "N 04", "N10", "3", "N0_1", "N3.0", None, " n02 "]], "score_band string")
     rows = parse_score_band(df).collect()
